@@ -47,3 +47,23 @@ def input_tag(*paths: str) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """The folder of one job over one set of inputs; stable across restarts."""
     return os.path.join(shared_root(spark), "jobs", f"{job}-{input_tag(*inputs)}")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (a commit record)."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
