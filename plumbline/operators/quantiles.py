@@ -7,7 +7,8 @@ aggregation buffer. Here the exact answer comes in two bounded passes:
    q - d and q + d (d a few times the sketch's rank error).
 2. One aggregate counts the values below, equal to each end of the bracket,
    and collects only the values strictly inside it, which are at most about
-   4 n / accuracy, however skewed the column is. The exact order statistics
+   4 n / accuracy, however skewed the column is. A group of at most
+   `accuracy` values is bracketed from its min to its max instead. The exact order statistics
    are then read off that short sorted list.
 
 Percentiles interpolate linearly between the closest ranks, positions
@@ -74,12 +75,17 @@ def exact_percentiles(
     first = src.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", probes, acc).alias("_b"),
+        F.min("_v").alias("_mn"),
+        F.max("_v").alias("_mx"),
         *(extra_aggs or []),
     )
+    # A group of at most `acc` values is bracketed whole (min to max): the
+    # sketch's rank margin only covers the wanted rank once n exceeds acc.
+    small = F.col("n") <= acc
     bounds = first.select(
         *group_cols,
-        *[F.col("_b")[2 * i].alias(f"_lo{i}") for i in range(len(qs))],
-        *[F.col("_b")[2 * i + 1].alias(f"_hi{i}") for i in range(len(qs))],
+        *[F.when(small, F.col("_mn")).otherwise(F.col("_b")[2 * i]).alias(f"_lo{i}") for i in range(len(qs))],
+        *[F.when(small, F.col("_mx")).otherwise(F.col("_b")[2 * i + 1]).alias(f"_hi{i}") for i in range(len(qs))],
     )
     # The bounds table has one row per group; AQE broadcasts it when small.
     joined = src.join(bounds, group_cols, "inner") if group_cols else src.crossJoin(F.broadcast(bounds))
@@ -96,7 +102,8 @@ def exact_percentiles(
             F.first(hi).alias(f"_hi{i}"),
         ]
     second = joined.groupBy(*group_cols).agg(*aggs)
-    out = first.drop("_b").join(second, group_cols, "left") if group_cols else first.drop("_b").crossJoin(second)
+    first = first.drop("_b", "_mn", "_mx")
+    out = first.join(second, group_cols, "left") if group_cols else first.crossJoin(second)
     cols = []
     for i, q in enumerate(qs):
         n = F.col("n")
@@ -109,5 +116,4 @@ def exact_percentiles(
         v2 = _pick(s, *args, k2)
         val = F.when(n > 0, v1 + (h - k1.cast("double")) * (v2 - v1))
         cols.append(val.alias(f"p_{i}"))
-    keep = [c for c in first.columns if c != "_b"]
-    return out.select(*keep, *cols)
+    return out.select(*first.columns, *cols)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,18 @@ class StorageNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints."""
+    """The shared folder for written tables and checkpoints.
+
+    It is `spark.checkpoint.dir`. Only a session on a local master that names
+    no such folder gets one of its own, a fresh folder on this machine; on a
+    cluster the setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="plumbline-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise StorageNotConfigured(
             "set spark.checkpoint.dir to a folder shared by the cluster; jobs that write "
