@@ -26,18 +26,22 @@ def join_row_count(left: DataFrame, left_key: str, right: DataFrame, right_key:
     return lc.join(rc, "__k").agg(F.coalesce(F.sum(F.col("__l") * F.col("__r")), F.lit(0)).cast("long").alias("row_count"))
 
 
-def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the raw tables and of the five models, in one union.
+def model_row_counts(spark: SparkSession, data_dir: str, names=None) -> DataFrame:
+    """Row counts of raw tables and models, in one union; only `names` are counted.
 
     The fact's count is the join count of staged orders and lines (the
     customer side is one row per key and never multiplies rows), so it is
     computed from per-key counts rather than from the joined rows.
     """
     mo = m.models(spark, data_dir)
-    frames = [row_count_frame(t, read_table(spark, data_dir, t)) for t in ("raw_orders", "raw_lineitems", "raw_customers")]
-    frames += [row_count_frame(t, mo[t]) for t in ("stg_orders", "stg_lineitems", "stg_customers", "mart_revenue")]
-    frames.append(join_row_count(mo["stg_orders"], "order_key", mo["stg_lineitems"], "order_key").select(
-        F.lit("fct_orders").alias("table_name"), "row_count"))
+    raw = ("raw_orders", "raw_lineitems", "raw_customers")
+    names = set(names or raw + tuple(mo))
+    frames = [row_count_frame(t, read_table(spark, data_dir, t)) for t in raw if t in names]
+    frames += [row_count_frame(t, mo[t]) for t in ("stg_orders", "stg_lineitems", "stg_customers", "mart_revenue")
+               if t in names]
+    if "fct_orders" in names:
+        frames.append(join_row_count(mo["stg_orders"], "order_key", mo["stg_lineitems"], "order_key").select(
+            F.lit("fct_orders").alias("table_name"), "row_count"))
     return union_all(frames)
 
 
@@ -66,7 +70,7 @@ def full_scan(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) ->
         F.lit("STALE").alias("type"), "table_name", F.lit(None).cast("string").alias("column_name"),
         F.lit("hours_stale").alias("metric"), F.col("hours_stale").cast("double").alias("value"), "severity",
         F.lit(None).cast("long").alias("affected_rows"))
-    counts = model_row_counts(spark, data_dir)
+    counts = model_row_counts(spark, data_dir, {t for pair in SCAN_PAIRS for t in pair})
     ratios = row_ratio(SCAN_PAIRS, counts).select(
         F.lit("ROW_RATIO").alias("type"), F.concat_ws("->", "source_table", "derived_table").alias("table_name"),
         F.lit(None).cast("string").alias("column_name"), F.lit("ratio").alias("metric"),
