@@ -1,4 +1,4 @@
-"""Whole jobs: contract laws, restarts of streaming and incremental jobs, approximate bounds."""
+"""Whole jobs: invariants, restarts of streaming and incremental jobs, approximate bounds."""
 
 from __future__ import annotations
 
