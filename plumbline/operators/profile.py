@@ -20,7 +20,8 @@ from plumbline.operators.quantiles import exact_percentiles
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Union of frames built alike (same columns in the same order)."""
+    return reduce(lambda a, b: a.union(b), frames)
 
 
 def row_count_frame(name: str, df: DataFrame) -> DataFrame:
@@ -40,15 +41,14 @@ def null_counts(name: str, df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__total"),
         *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
     )
-    stacked = wide.select(
-        F.col("__total").alias("total_rows"),
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"))
+    return wide.select(
+        F.lit(name).alias("table_name"),
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("__total").alias("total_rows"),
+                     F.col(f"n{i}").alias("null_count"))
             for i, c in enumerate(cols)
-        ])).alias("s"),
+        ])),
     )
-    return stacked.select(
-        F.lit(name).alias("table_name"), "s.column_name", "total_rows", "s.null_count")
 
 
 def null_stats(tables: dict[str, DataFrame]) -> DataFrame:
@@ -123,14 +123,14 @@ def distinct_counts(name: str, df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__total"),
         *[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)],
     )
-    stacked = wide.select(
-        F.col("__total").alias("total_rows"),
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("distinct_count"))
+    return wide.select(
+        F.lit(name).alias("table_name"),
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("__total").alias("total_rows"),
+                     F.col(f"d{i}").alias("distinct_count"))
             for i, c in enumerate(cols)
-        ])).alias("s"),
+        ])),
     )
-    return stacked.select(F.lit(name).alias("table_name"), "s.column_name", "total_rows", "s.distinct_count")
 
 
 def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
