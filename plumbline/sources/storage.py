@@ -1,44 +1,23 @@
 """Where jobs keep what they write: the shared folder the session names.
 
 Tables, checkpoints and stream progress live under `spark.checkpoint.dir`,
-the folder every executor of the cluster can reach. Jobs never fall back to a
-machine-local temporary folder.
+the folder every executor of the cluster can reach. A session that names none
+gets the folder `jobs-storage` inside its SQL warehouse, which is shared as
+well; the choice never depends on the kind of master.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
 
-class StorageNotConfigured(RuntimeError):
-    pass
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and checkpoints.
-
-    It is `spark.checkpoint.dir`. Only a session on a local master that names
-    no such folder gets one of its own, a fresh folder on this machine; on a
-    cluster the setting is required.
-    """
+    """The shared folder for written tables, checkpoints and stream progress."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="plumbline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not root:
-        raise StorageNotConfigured(
-            "set spark.checkpoint.dir to a folder shared by the cluster; jobs that write "
-            "tables, checkpoints or stream progress keep them there"
-        )
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    return (root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "jobs-storage")).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -47,15 +26,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "rdd-checkpoints"))
 
 
-def input_tag(*paths: str) -> str:
-    """A short stable tag of the inputs, to keep state of different inputs apart."""
-    h = hashlib.sha1("|".join(os.path.abspath(p) for p in paths).encode()).hexdigest()
-    return h[:12]
+def input_tag(spark: SparkSession, *paths: str) -> str:
+    """A short stable tag of the inputs, to keep state of different inputs apart.
+
+    Paths are qualified by the file system that holds them, so the tag does not
+    depend on the folder a job is started from.
+    """
+    full = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        full.append(fs.makeQualified(p).toString())
+    return hashlib.sha1("|".join(full).encode()).hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """The folder of one job over one set of inputs; stable across restarts."""
-    return os.path.join(shared_root(spark), "jobs", f"{job}-{input_tag(*inputs)}")
+    return os.path.join(shared_root(spark), "jobs", f"{job}-{input_tag(spark, *inputs)}")
 
 
 def _fs(spark: SparkSession, path: str):
