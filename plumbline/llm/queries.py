@@ -54,10 +54,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_toxicity(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """`documents` with the chance of being junk (p_junk) and toxic (p_toxic), learned from the labels."""
-    labels = table(spark, folder, "labels").select(
-        F.col("doc_id").alias("_labelled"), (1 - F.col("quality")).alias("junk"), "toxic")
-    examples = documents.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_labelled"))
-    return score_toxicity(documents, train_chain(examples, ["junk", "toxic"]))
+    labels = table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return score_toxicity(documents, train_chain(documents, labels, ["junk", "toxic"]))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

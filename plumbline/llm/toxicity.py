@@ -8,8 +8,9 @@ first four, five and six bytes, which catch inflected forms. The L1 penalty
 leaves weight only on features that carry evidence, so a long text is not
 judged by its length.
 
-Models are fitted on a bounded sample of the labelled documents; every word of
-every document is scored.
+Models are fitted on a bounded sample of the documents with each combination of
+labels, so rare combinations count as much as common ones; every word of every
+document is scored.
 """
 
 from __future__ import annotations
@@ -29,11 +30,11 @@ from plumbline.llm.words import LOWER, Words, mix, words_of
 FEATURE_BITS = 17
 PREFIXES = (4, 5, 6)
 FOLDS = 3
-SAMPLE_DOCUMENTS = 15_000
-TELLING_FEATURES = 1500
+SAMPLE_DOCUMENTS = 1500
+TELLING_FEATURES = 1000
 LEAST_EXAMPLES = 4
 PENALTY = 0.0001
-ITERATIONS = 150
+ITERATIONS = 250
 LIKELY = 0.5
 
 
@@ -140,27 +141,36 @@ def fit_sparse(examples: Examples, labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train_chain(examples: DataFrame, categories: list[str], sample: int = SAMPLE_DOCUMENTS) -> ChainModel:
-    """Fit the chain on `text` and one 0/1 column per category.
+def train_chain(documents: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE_DOCUMENTS) -> ChainModel:
+    """Fit the chain on `doc_id`, `text` and on `doc_id` with one 0/1 column per category.
 
-    About `sample` examples are used (all, if there are fewer), chosen by their
-    text's hash; only their features reach the driver. Examples with a null
-    text or label are left out. A category with only one label among them is
-    always predicted so; without examples every probability is 0.
+    Of the labelled ids with each combination of labels about `sample` are used
+    (all, if there are fewer), chosen by hash; only their features reach the
+    driver. Documents with a null text or label are left out. A category with
+    only one label among them is always predicted so; without examples every
+    probability is 0.
     """
-    known = examples.select(F.xxhash64("text", F.lit(1)).alias("example"), "text",
-                            *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = staged(known.where(F.pmod("example", F.lit(1_000_000)) < int(share * 1_000_000)), "labelled")
-    found = (chosen.select("example", "text").mapInArrow(_featured, "example long, features array<int>")
-             .dropDuplicates(["example"]).join(chosen.drop("text").dropDuplicates(["example"]), "example")
-             .orderBy("example").toArrow().combine_chunks())
+    known = labels.select(F.col("doc_id").alias("example"), *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
+    keep = F.lit(False)
+    for r in known.groupBy(*categories).count().collect():
+        same = F.lit(True)
+        for c in categories:
+            same = same & (F.col(c) == r[c])
+        share = min(1.0, sample / r["count"])
+        keep = keep | (same & (F.pmod(F.xxhash64("example"), F.lit(1_000_000)) < round(share * 1_000_000)))
+    chosen = known.where(keep).dropDuplicates(["example"])
+    # At most about `sample` ids for each combination of labels.
+    texts = documents.select(F.col("doc_id").alias("example"), "text").where("text is not null").join(
+        F.broadcast(chosen.select("example")), "example", "left_semi")
+    features = staged(texts.select(F.col("example").cast("long"), "text").mapInArrow(
+        _featured, "example long, features array<int>"), "examples")
+    found = features.dropDuplicates(["example"]).join(F.broadcast(chosen), "example").orderBy("example").toArrow().combine_chunks()
     n = found.num_rows
     size = (1 << FEATURE_BITS) + len(categories)
     if not n:
         return ChainModel(categories, np.zeros((len(categories), size)), np.full(len(categories), -60.0))
     lists = found.column("features").chunk(0)
-    feature, row = lists.flatten().to_numpy(), np.repeat(np.arange(n), pc.list_value_length(lists).to_numpy())
+    feature, row = lists.flatten().to_numpy(), np.repeat(np.arange(n, dtype=np.int32), pc.list_value_length(lists).to_numpy())
     fold = np.arange(n) % FOLDS
     weights, intercepts, earlier = np.zeros((len(categories), size)), np.zeros(len(categories)), np.zeros((n, 0))
     for i, category in enumerate(categories):
