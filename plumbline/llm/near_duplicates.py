@@ -7,14 +7,15 @@ documents are linked when their sets' Jaccard similarity is at least 0.75.
 Each permutation of the hash space yields two signature values, the smallest
 and the largest shingle, so a signature costs half the evaluations. Bands of
 two permutations (four values) propose candidates: a pair at similarity 0.75
-misses all 40 bands with a probability of 3e-7. Every candidate is confirmed
-on the full sets.
+misses all 40 bands with a probability of 3e-7. Candidates whose signatures
+agree in less than 55 % of all values (six standard deviations below a similarity
+of 0.75) are dismissed; every other one is confirmed on the full sets.
 
 Documents with equal sets are one class from the start. Inside a band's bucket
 documents meet a few pivots rather than each other, and only while they belong
-to different components; pivots leave the bucket, and rounds go on until no
-bucket holds an untested pair from two components. So a bucket of n documents
-costs rows in proportion to n in each round and no connection is lost.
+to different components. Pivots leave the bucket, each round takes more of them,
+and rounds go on until no bucket holds an untested pair from two components. So
+a group of copies costs rows in proportion to its size, and no connection is lost.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from plumbline.llm.words import Powers, Words, mix, range_hashes, words_of
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 40
-PIVOTS = 16
+LEAST_AGREEMENT = 0.55
+PIVOT_GROWTH = 16
 WORD_POWERS = Powers(np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -54,22 +56,23 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     return found[new], np.searchsorted(row[new], np.arange(len(count) + 1))
 
 
-def band_hashes(found: np.ndarray, first: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One row of `bands` 64-bit values for each text that has shingles."""
+def signatures(found: np.ndarray, first: np.ndarray, bands: int = BANDS) -> tuple[np.ndarray, np.ndarray]:
+    """For each text that has shingles, a 64-bit value per band and a byte per signature value."""
     begin = first[:-1][np.diff(first) > 0]
     multipliers = mix(np.arange(1, 2 * bands + 1, dtype=np.uint64)) | np.uint64(1)
-    out = np.empty((len(begin), bands), np.uint64)
+    keys, sketch = np.empty((len(begin), bands), np.uint64), np.empty((len(begin), 4 * bands), np.uint8)
     for band in range(bands):
-        value = np.full(len(begin), band, np.uint64)
-        for multiplier in multipliers[2 * band : 2 * band + 2]:
-            permuted = found * multiplier
-            for end in (np.minimum, np.maximum):
-                value = mix(value + end.reduceat(permuted, begin))
-        out[:, band] = value
-    return out
+        key = np.full(len(begin), band, np.uint64)
+        for i in range(4):
+            permuted = found * multipliers[2 * band + i // 2] if i % 2 == 0 else permuted
+            value = mix((np.maximum if i % 2 else np.minimum).reduceat(permuted, begin))
+            key = mix(key + value)
+            sketch[:, 4 * band + i] = value & np.uint64(255)
+        keys[:, band] = key
+    return keys, sketch
 
 
-SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch binary"
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,17 +82,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n, filled = np.diff(first), np.diff(first) > 0
             sums, xors = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
             offsets = np.concatenate([[0], np.cumsum(np.where(filled, BANDS, 0))]).astype(np.int32)
-            values = np.zeros(0, np.uint64)
+            values, sketches = np.zeros(0, np.uint64), np.full(len(n), None, object)
             if len(found):
                 begin = first[:-1][filled]
                 sums[filled] = np.add.reduceat(mix(found), begin)
                 xors[filled] = np.bitwise_xor.reduceat(found, begin)
-                values = band_hashes(found, first).ravel()
+                keys, sketch = signatures(found, first)
+                values, sketches[filled] = keys.ravel(), [row.tobytes() for row in sketch]
             ids = batch.column(0).slice(words.rows[0], words.rows[1] - words.rows[0])
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(n, pa.int64()), pa.array(sums.view(np.int64)), pa.array(xors.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))],
-                ["doc_id", "n_shingles", "set_sum", "set_xor", "bands"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64))),
+                 pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +106,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "shingles"])
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose signatures, in the next two columns, agree in enough values."""
+    for batch in batches:
+        left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, 4 * BANDS) for i in (2, 3))
+        enough = (left == right).sum(1) >= LEAST_AGREEMENT * 4 * BANDS
+        yield batch.select([0, 1]).filter(pa.array(enough))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """`pairs` (a, b) with `linked`: whether the full sets are similar enough."""
+    """The `pairs` (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
     union = F.size("_a") + F.size("_b") - shared
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (100 * shared >= SIMILAR_PERCENT * union).alias("linked"))
+    return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -125,15 +138,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     set_key = ["n_shingles", "set_sum", "set_xor"]
     some = signed.where("doc_id is not null and n_shingles > 0")
     classes = staged(some.groupBy(*set_key).agg(F.min("doc_id").alias("rep")), "classes")
+    reps = staged(
+        classes.join(some.select(F.col("doc_id").alias("rep"), "bands", "sketch").dropDuplicates(["rep"]), "rep")
+        .select("rep", "n_shingles", "bands", "sketch"), "representatives")
     in_bands = staged(
-        classes.join(some.select(F.col("doc_id").alias("rep"), "bands").dropDuplicates(["rep"]), "rep")
-        .select("rep", "n_shingles", F.explode("bands").alias("band")),
-        "bands",
-    )
+        reps.select("rep", "n_shingles", F.explode("bands").alias("band")), "bands")
     met = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1").select("band")
     bucketed = staged(in_bands.join(met, "band").withColumn("component", F.col("rep")), "buckets")
 
-    # One pivot for each bucket settles most groups of copies; the rounds after it take several.
+    # One pivot for each bucket settles most groups of copies; each round after it takes more.
     sets, tested, parts = None, None, 1
     component = classes.select("rep", F.col("rep").alias("component"))
     while True:
@@ -152,14 +165,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .distinct()
         )
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = pairs if tested is None else tested.union(pairs)
+        sketches = [reps.select(F.col("rep").alias(c), F.col("sketch").alias(f"_{c}")) for c in "ab"]
+        promising = staged(pairs.join(sketches[0], "a").join(sketches[1], "b").select("a", "b", "_a", "_b")
+                           .mapInArrow(_promising, pairs.schema), "promising")
         if sets is None:
             ids = bucketed.select(F.col("rep").alias("doc_id")).distinct()
             sets = staged(texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                           .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingles")
-        judged = staged(_linked(pairs, sets), "judged")
-        tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
+        links = staged(_linked(promising, sets), "linked")
 
-        links = judged.where("linked").select("a", "b")
         of = component.select(F.col("rep"), F.col("component"))
         ends = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select("ca", "cb")
         merged = connected_components(ends).toDF("component", "into")
@@ -173,12 +188,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         bucketed = staged(left.join(open_bands.where("lo < hi").select("band"), "band", "left_semi"), "buckets")
         if bucketed.isEmpty():
             break
-        parts = PIVOTS
+        parts *= PIVOT_GROWTH
 
     grouped = classes.join(component, "rep").select(*[F.col(k).alias(f"_{k}") for k in set_key], "component")
     same = reduce(lambda x, y: x & y, [F.col(k) == F.col(f"_{k}") for k in set_key])
     return (
-        signed.drop("bands").join(grouped, same & F.col("doc_id").isNotNull(), "left")
+        signed.drop("bands", "sketch").join(grouped, same & F.col("doc_id").isNotNull(), "left")
         .withColumn("component_id", F.coalesce("component", "doc_id"))
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
