@@ -25,7 +25,7 @@ from plumbline.plans import scan as S
 from plumbline.plans.build import build_models as _build_models
 from plumbline.sources import catalog as C
 from plumbline.sources.storage import job_folder
-from plumbline.sources.tables import ALL_TABLES, DATA_TABLES, RAW_TABLES, path_exists, read_table, read_tables
+from plumbline.sources.tables import ALL_TABLES, DATA_TABLES, RAW_TABLES, path_exists, read_table, read_tables, table_path
 
 
 def _t(spark, data_dir, name):
@@ -60,7 +60,8 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_defs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.column_defs(read_tables(spark, data_dir, ALL_TABLES))
+    """Columns as delivered: read from each file's own schema, not from the declared one."""
+    return C.column_defs({n: spark.read.parquet(table_path(data_dir, n)) for n in ALL_TABLES})
 
 
 def _layers(spark, data_dir) -> dict[str, dict[str, DataFrame]]:
@@ -257,12 +258,12 @@ def fault_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_stale_copy(spark: SparkSession, data_dir: str, cutoff: int = 10000) -> DataFrame:
-    """Frozen copy of customers up to `cutoff`, written once as its own raw table."""
-    C.create_layers(spark)
-    name = f"customers_frozen_{job_folder(spark, 'x', data_dir)[-12:]}"
-    if not spark.catalog.tableExists(f"raw.{name}"):
-        C.write_table(FT.stale_copy(_t(spark, data_dir, "raw_customers"), cutoff=cutoff), "raw", name)
-    return spark.table(f"raw.{name}")
+    """Frozen copy of customers up to `cutoff`, written once for each input and cutoff."""
+    name = f"customers_frozen_{cutoff}_{job_folder(spark, 'x', data_dir)[-12:]}"
+    found = C.find_table(spark, "raw", name)
+    if found is None:
+        found = C.write_table(FT.stale_copy(_t(spark, data_dir, "raw_customers"), cutoff=cutoff), "raw", name)
+    return found
 
 
 LINE_FAULT_COLUMNS = ["l_orderkey", "l_linenumber", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount",
@@ -279,10 +280,12 @@ def repair_currency_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Threshold repair, written in place of the raw line items of the raw layer."""
-    C.create_layers(spark)
-    repaired = FT.repair_currency(_t(spark, data_dir, "raw_lineitems")).select(*LINE_FAULT_COLUMNS)
-    return C.write_table(repaired, "raw", "raw_lineitems_repaired")
+    """Threshold repair, written in place of the raw layer's line items and verified there."""
+    written = C.write_table(FT.repair_currency(_t(spark, data_dir, "raw_lineitems")), "raw", "raw_lineitems")
+    left = FT.currency_verify(written).first()["above_threshold"]
+    if left:
+        raise ValueError(f"{left} line prices are still above the threshold after the repair")
+    return written.select(*LINE_FAULT_COLUMNS)
 
 
 def currency_verify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +318,7 @@ def null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = FT.null_quarantine(_t(spark, data_dir, "raw_orders"))
     kept = C.write_table(flagged.filter(~F.col("quarantined")), "staging", "orders_priced")
     held = C.write_table(flagged.filter(F.col("quarantined")), "staging", "orders_price_quarantine")
-    return kept.unionByName(held)
+    return kept.unionByName(held).select("o_orderkey", "o_custkey", "o_totalprice", "o_orderdate", "_ingested_at", "quarantined")
 
 
 # --------------------------------------------------------------- lineage

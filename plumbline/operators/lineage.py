@@ -28,7 +28,7 @@ def all_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(norm_name("src"), norm_name("dst"))).alias("node")).distinct()
 
 
-def reach(edges: DataFrame, sources: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def reach(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(source, node, distance) for every node reachable from each source.
 
     `edges` has columns (src, dst) and `sources` a column `node`. A source
@@ -41,7 +41,7 @@ def reach(edges: DataFrame, sources: DataFrame, max_steps: int = 10_000) -> Data
     frontier = sources.select(F.col("node").alias("source"), F.col("node").alias("node")).distinct().checkpoint()
     visited = spark.createDataFrame([], "source string, node string, distance int")
     step = 0
-    while step < max_steps:
+    while True:
         step += 1
         nxt = (
             frontier.join(e, frontier.node == e.src)
@@ -52,7 +52,7 @@ def reach(edges: DataFrame, sources: DataFrame, max_steps: int = 10_000) -> Data
         )
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = visited.unionByName(nxt)
         frontier = nxt.select("source", "node")
     return visited
 

@@ -1,15 +1,19 @@
-"""Batch-by-load-day maintenance of the customer dimension and the revenue mart.
-
-Both jobs process the load days (dates of the load-time column) in order and
-record each merged day in a ledger of marker files; a rerun skips days
-already in the ledger, so re-merging a day is a no-op and a stopped run
-resumes after the last merged day.
+"""The customer dimension and the revenue mart, kept current as loads arrive.
+
+Every run compares the rows of each load day (the date of the load-time column)
+with those of the last run. New days and days that have grown are merged
+together: only the keys or order dates they touch are computed again, from all
+data loaded so far. Each run that finds changes writes a new version and then
+records it in a ledger; a stopped run leaves the last recorded version current,
+and a rerun without new rows changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +22,42 @@ from plumbline.plans import models as M
 from plumbline.sources.storage import job_folder, list_names, touch
 from plumbline.sources.tables import read_table, table_path
 
+DAY_SCHEMA = "table_name string, load_day date, n long"
+
 
-def load_days(df: DataFrame, column: str = "_ingested_at") -> list[dt.date]:
-    """Distinct load days of a table (one small row per day)."""
-    return [r[0] for r in df.select(F.to_date(column).alias("d")).filter(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
+def load_day_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows per table and load day; rows without a load time are a day of their own."""
+    sizes = [df.groupBy(F.to_date("_ingested_at").alias("load_day")).agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(name).alias("table_name"), "load_day", "n") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, sizes)
 
 
-def _ledger_days(spark, ledger) -> set[str]:
-    return set(list_names(spark, ledger))
+def changed_rows(df: DataFrame, changed: DataFrame, name: str) -> DataFrame:
+    """The rows of the load days that are new or have grown (days are bounded by the calendar)."""
+    days = F.broadcast(changed.filter(F.col("table_name") == name).select(F.col("load_day").alias("__day")))
+    return df.join(days, F.to_date(df["_ingested_at"]).eqNullSafe(F.col("__day")), "left_semi")
 
 
-def _day_range(day: dt.date):
-    start = dt.datetime.combine(day, dt.time())
-    return F.lit(start).cast("timestamp_ntz"), F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+def maintain(spark: SparkSession, folder: str, schema: str, tables: dict[str, DataFrame],
+             merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The table kept in `folder`, after `merge(current, changed days)` if any load day has changed."""
+    ledger = os.path.join(folder, "ledger")
+    done = list_names(spark, ledger)
+    version = f"{len(done):012d}-{uuid.uuid4().hex[:8]}"
+    at = lambda kind, of: os.path.join(folder, kind, of)
+    load_day_sizes(tables).coalesce(1).write.parquet(at("days", version))
+    days = spark.read.schema(DAY_SCHEMA).parquet(at("days", version))
+    current = spark.createDataFrame([], schema)
+    if done:
+        current = spark.read.schema(schema).parquet(at("table", done[-1]))
+        before = spark.read.schema(DAY_SCHEMA).parquet(at("days", done[-1])).toDF("t", "d", "m")
+        same = (F.col("table_name") == F.col("t")) & F.col("load_day").eqNullSafe(F.col("d")) & (F.col("n") == F.col("m"))
+        days = days.join(before, same, "left_anti")
+        if days.isEmpty():
+            return current
+    merge(current, days).write.parquet(at("table", version))
+    touch(spark, os.path.join(ledger, version))
+    return spark.read.schema(schema).parquet(at("table", version))
 
 
 DIM_COLUMNS = [d for _, d in M.CUSTOMER_COLUMNS] + ["valid_from", "version_count"]
@@ -41,8 +68,8 @@ DIM_SCHEMA = (
 )
 
 
-def day_versions(rows: DataFrame) -> DataFrame:
-    """Per customer key of one day's batch: the latest row and its distinct-row count."""
+def customer_versions(rows: DataFrame) -> DataFrame:
+    """Per customer key: the latest row and the number of distinct rows."""
     distinct_rows = rows.filter(F.col("c_custkey").isNotNull()).dropDuplicates()
     latest = M.latest_customer_rows(distinct_rows)
     counts = distinct_rows.groupBy("c_custkey").agg(F.count(F.lit(1)).alias("n"))
@@ -51,43 +78,18 @@ def day_versions(rows: DataFrame) -> DataFrame:
         F.col("_ingested_at").alias("valid_from"), F.col("n").alias("version_count"))
 
 
-def merge_dimension(dim: DataFrame, day: DataFrame) -> DataFrame:
-    """MERGE a day's versions into the dimension by customer key.
-
-    Matched keys take the newer row (by valid_from) and add the day's
-    version count; new keys are inserted; other rows stay.
-    """
-    a, b = dim.alias("a"), day.alias("b")
-    j = a.join(b, F.col("a.customer_key") == F.col("b.customer_key"), "full_outer")
-    take_b = F.col("a.customer_key").isNull() | (
-        F.col("b.customer_key").isNotNull() & (F.col("b.valid_from") >= F.col("a.valid_from")))
-    cols = [F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c) for c in DIM_COLUMNS[:-1]]
-    count = (F.coalesce(F.col("a.version_count"), F.lit(0)) + F.coalesce(F.col("b.version_count"), F.lit(0))).alias(
-        "version_count")
-    return j.select(*cols, count)
-
-
 def upsert_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge customer versions into the dimension one load day at a time."""
-    folder = folder or job_folder(spark, "upsert_customers", table_path(data_dir, "raw_customers"))
-    ledger, snapshots = os.path.join(folder, "ledger"), os.path.join(folder, "dimension")
+    """Merge the customers of new and grown load days into the dimension, by key."""
+    folder = folder or job_folder(spark, "customer_dimension", table_path(data_dir, "raw_customers"))
     raw = read_table(spark, data_dir, "raw_customers")
-    done = _ledger_days(spark, ledger)
-    current = max(done) if done else None
-    for day in load_days(raw):
-        key = day.isoformat()
-        if key in done:
-            continue
-        lo, hi = _day_range(day)
-        batch = day_versions(raw.filter((F.col("_ingested_at") >= lo) & (F.col("_ingested_at") < hi)))
-        dim = (spark.read.schema(DIM_SCHEMA).parquet(os.path.join(snapshots, current)) if current
-               else spark.createDataFrame([], DIM_SCHEMA))
-        merge_dimension(dim, batch).write.mode("overwrite").parquet(os.path.join(snapshots, key))
-        touch(spark, os.path.join(ledger, key))
-        current = key
-    if current is None:
-        return spark.createDataFrame([], DIM_SCHEMA)
-    return spark.read.schema(DIM_SCHEMA).parquet(os.path.join(snapshots, current))
+
+    def merge(dimension: DataFrame, changed: DataFrame) -> DataFrame:
+        keys = changed_rows(raw, changed, "raw_customers").select(F.col("c_custkey").alias("__key")).distinct()
+        fresh = customer_versions(raw.join(keys, raw.c_custkey == F.col("__key"), "left_semi"))
+        kept = dimension.join(keys, dimension.customer_key == F.col("__key"), "left_anti")
+        return kept.unionByName(fresh.select(*DIM_COLUMNS))
+
+    return maintain(spark, folder, DIM_SCHEMA, {"raw_customers": raw}, merge)
 
 
 MART_COLUMNS = ["order_date", "order_year", "order_month", "market_segment", "order_status_label", "order_count",
@@ -100,27 +102,14 @@ MART_SCHEMA = (
 )
 
 
-def touch_plan(orders: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """(load_day, order_date): the order dates each load day touches.
-
-    A date is touched on a day by a new order row of that date, by a new line
-    of one of its orders already loaded, or by a new version of the customer
-    of one of its orders already loaded. One job computes the plan for every
-    day; its size is bounded by load days x business dates, not by rows.
-    """
-    day = F.to_date("_ingested_at")
-    o = orders.select("o_orderkey", "o_custkey", F.col("o_orderdate").cast("date").alias("order_date"),
-                      F.col("_ingested_at").alias("o_at"))
-    by_orders = o.select(F.to_date("o_at").alias("load_day"), "order_date")
-    line_days = lines.filter(F.col("l_orderkey").isNotNull()).select(
-        F.col("l_orderkey").alias("o_orderkey"), day.alias("load_day")).distinct()
-    by_lines = line_days.join(o, "o_orderkey").filter(F.to_date("o_at") <= F.col("load_day")).select(
-        "load_day", "order_date")
-    cust_days = customers.filter(F.col("c_custkey").isNotNull()).select(
-        F.col("c_custkey").alias("o_custkey"), day.alias("load_day")).distinct()
-    by_customers = cust_days.join(o, "o_custkey").filter(F.to_date("o_at") <= F.col("load_day")).select(
-        "load_day", "order_date")
-    return by_orders.union(by_lines).union(by_customers).filter(F.col("load_day").isNotNull()).distinct()
+def touched_dates(tables: dict[str, DataFrame], changed: DataFrame) -> DataFrame:
+    """The order dates of changed orders, of orders with changed lines and of changed customers' orders."""
+    new = {name: changed_rows(df, changed, name) for name, df in tables.items()}
+    orders = tables["raw_orders"]
+    by_lines = orders.join(new["raw_lineitems"], F.col("o_orderkey") == F.col("l_orderkey"), "left_semi")
+    by_customers = orders.join(new["raw_customers"], F.col("o_custkey") == F.col("c_custkey"), "left_semi")
+    return reduce(DataFrame.union, [o.select(F.col("o_orderdate").cast("date").alias("order_date"))
+                                    for o in (new["raw_orders"], by_lines, by_customers)]).distinct()
 
 
 def recompute_dates(orders: DataFrame, lines: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -136,41 +125,17 @@ def recompute_dates(orders: DataFrame, lines: DataFrame, customers: DataFrame, d
 
 
 def incremental_mart_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the revenue mart current by recomputing only touched order dates per load day.
+    """Keep the revenue mart current by computing only the order dates that new loads touch.
 
-    After each load day, the groups of every touched date are recomputed over
-    everything loaded so far and merged into the mart: the previous mart
-    without those dates, plus the recomputed groups. The mart holds one row
-    per date, segment and status, so each merged version is small and is
-    written whole as that day's snapshot.
+    The groups of touched dates are replaced; groups that have no rows any more go.
     """
-    folder = folder or job_folder(spark, "incremental_mart_revenue", data_dir)
-    ledger, snaps = os.path.join(folder, "ledger"), os.path.join(folder, "mart")
-    orders = read_table(spark, data_dir, "raw_orders")
-    lines = read_table(spark, data_dir, "raw_lineitems")
-    customers = read_table(spark, data_dir, "raw_customers")
-    done = _ledger_days(spark, ledger)
-    plan_path = os.path.join(folder, "touch_plan")
-    if not done:
-        touch_plan(orders, lines, customers).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.schema("load_day date, order_date date").parquet(plan_path)
-    days = [r[0] for r in plan.select("load_day").distinct().orderBy("load_day").collect()]
-    current = max(done) if done else None
-    for day in days:
-        key = day.isoformat()
-        if key in done:
-            continue
-        _, hi = _day_range(day)
-        o, li, c = (df.filter(F.col("_ingested_at") < hi) for df in (orders, lines, customers))
-        dates = plan.filter(F.col("load_day") == F.lit(day)).select("order_date")
-        fresh = recompute_dates(o, li, c, dates)
-        prev = (spark.read.schema(MART_SCHEMA).parquet(os.path.join(snaps, current)) if current
-                else spark.createDataFrame([], MART_SCHEMA))
-        kept = prev.join(F.broadcast(dates.withColumnRenamed("order_date", "__d")),
-                         prev.order_date.eqNullSafe(F.col("__d")), "left_anti")
-        kept.unionByName(fresh).coalesce(1).write.mode("overwrite").parquet(os.path.join(snaps, key))
-        touch(spark, os.path.join(ledger, key))
-        current = key
-    if current is None:
-        return spark.createDataFrame([], MART_SCHEMA)
-    return spark.read.schema(MART_SCHEMA).parquet(os.path.join(snaps, current))
+    folder = folder or job_folder(spark, "revenue_mart", data_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in ("raw_orders", "raw_lineitems", "raw_customers")}
+
+    def merge(mart: DataFrame, changed: DataFrame) -> DataFrame:
+        dates = touched_dates(tables, changed)
+        kept = mart.join(F.broadcast(dates.withColumnRenamed("order_date", "__d")),
+                         mart.order_date.eqNullSafe(F.col("__d")), "left_anti")
+        return kept.unionByName(recompute_dates(*tables.values(), dates))
+
+    return maintain(spark, folder, MART_SCHEMA, tables, merge)

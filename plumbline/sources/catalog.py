@@ -1,20 +1,26 @@
 """The layered catalog: raw, staging and marts namespaces under the shared folder.
 
-Tables are written with `saveAsTable` into databases whose location is in the
-shared folder, replaced whole on every write (overwrite, never append), and
-recounted from what was written.
+Every write of a table makes a new version in a folder of its own and registers
+the table on it once the version is finished. So a stopped write leaves the
+table as it was, and a new session finds the last finished version whatever its
+catalog remembers. Older versions stay until their owner clears them.
 """
 
 from __future__ import annotations
 
+import logging
 import os
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.sources.storage import shared_root
-from plumbline.sources.tables import path_exists, read_table, table_path
+from plumbline.sources.storage import list_names, shared_root
+from plumbline.sources.tables import path_exists, read_table, schema_of, table_path
+
+log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "marts")
 
@@ -30,10 +36,28 @@ def create_layers(spark: SparkSession, layers=LAYERS) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{os.path.join(root, layer + '.db')}'")
 
 
+def _register(spark: SparkSession, layer: str, name: str, path: str) -> DataFrame:
+    create_layers(spark, [layer])
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    return spark.table(f"{layer}.{name}")
+
+
 def write_table(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Replace `layer.name` with `df` and return the written table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{layer}.{name}")
-    return df.sparkSession.table(f"{layer}.{name}")
+    spark = df.sparkSession
+    path = os.path.join(warehouse_root(spark), f"{layer}.db", name, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(path)
+    return _register(spark, layer, name, path)
+
+
+def find_table(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+    """The last finished version of `layer.name`, also one of an earlier session."""
+    folder = os.path.join(warehouse_root(spark), f"{layer}.db", name)
+    for version in reversed(list_names(spark, folder)):
+        if path_exists(spark, os.path.join(folder, version, "_SUCCESS")):
+            return _register(spark, layer, name, os.path.join(folder, version))
+    return None
 
 
 def drop_table(spark: SparkSession, layer: str, name: str) -> None:
@@ -43,9 +67,9 @@ def drop_table(spark: SparkSession, layer: str, name: str) -> None:
 def load_raw_layer(spark: SparkSession, data_dir: str, tables) -> DataFrame:
     """Load each delivered table into the raw layer and report recounted rows.
 
-    Each file is read with its declared schema and column names lower-cased;
-    a table whose file is missing or does not match fails alone. The report
-    has one row per table and a TOTAL row.
+    Column names are lower-cased. A table whose file is missing, or whose own
+    schema lacks, renames or retypes a declared column, fails alone. The
+    report has one row per table and a TOTAL row.
     """
     create_layers(spark)
     rows = []
@@ -53,12 +77,17 @@ def load_raw_layer(spark: SparkSession, data_dir: str, tables) -> DataFrame:
         try:
             if not path_exists(spark, table_path(data_dir, name)):
                 raise FileNotFoundError(table_path(data_dir, name))
+            delivered = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+            wrong = [f.name for f in schema_of(name) if delivered.get(f.name) != f.dataType.simpleString()]
+            if wrong:
+                raise ValueError(f"{name}: columns that are missing or of another type: {', '.join(wrong)}")
             df = read_table(spark, data_dir, name)
             df = df.toDF(*[c.lower() for c in df.columns])
             written = write_table(df, "raw", name)
             n = written.count()
             rows.append((name, n, n > 0))
         except Exception:  # a failed table must not stop the others
+            log.exception("%s was not loaded", name)
             rows.append((name, None, False))
     total = sum(r[1] or 0 for r in rows)
     rows.append(("TOTAL", total, all(r[2] for r in rows)))
@@ -88,7 +117,7 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_defs(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column definitions in position order (schema metadata only)."""
+    """Column definitions in position order, from the schema each table has."""
     spark = next(iter(tables.values())).sparkSession
     rows = [
         (name, i + 1, f.name.lower(), f.dataType.simpleString(), bool(f.nullable))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 
 import pandas as pd
@@ -181,3 +184,46 @@ def test_failure_risk_beats_the_global_rate_on_held_out_loads(spark, sf001):
     def loss(pp):
         return -sum(y * math.log(x) + (1 - y) * math.log(1 - x) for y, x in zip(j["y"], pp)) / len(j)
     assert loss(p) <= loss([min(max(base, 1e-6), 1 - 1e-6)] * len(j)) * 1.05
+
+
+def deliver(source: str, out: str, until: dt.datetime) -> None:
+    """The rows of the raw tables that had arrived by `until`."""
+    for name in ("raw_orders", "raw_lineitems", "raw_customers"):
+        rows = pq.read_table(table_path(source, name))
+        pq.write_table(rows.filter(pc.less(rows["_ingested_at"], until)), table_path(out, name))
+
+
+def test_incremental_jobs_take_later_days_and_grown_days(spark, sf0001, tmp_path):
+    arrived, state = str(tmp_path), str(tmp_path / "state")
+    for until in (dt.datetime(2026, 10, 4), dt.datetime(2026, 10, 7, 12), dt.datetime(2026, 10, 12)):
+        deliver(sf0001, arrived, until)
+        spark.catalog.clearCache()
+        mart = incremental.incremental_mart_revenue(spark, arrived, f"{state}/mart")
+        assert rows_of(mart) == rows_of(jobs.mart_revenue(spark, arrived))
+        customers = incremental.upsert_customers(spark, arrived, f"{state}/customers")
+        keys = pq.read_table(table_path(arrived, "raw_customers"))["c_custkey"]
+        assert customers.count() == len(set(keys.drop_null().to_pylist()))
+
+
+WRITE_TWICE = """
+import sys
+from plumbline import jobs
+from plumbline.session import get_session
+spark = get_session("local[4]", shuffle_partitions=4, checkpoint_dir=sys.argv[2], extra={"spark.ui.enabled": "false"})
+for job in (jobs.load_raw_layer, jobs.build_models):
+    print("RESULT", sorted(map(str, job(spark, sys.argv[1]).collect())))
+for job in (jobs.repair_currency, jobs.null_quarantine, jobs.fault_stale_copy, jobs.run_source_tests, jobs.quarantine_orders):
+    print("RESULT", job(spark, sys.argv[1]).count())
+print("RESULT", jobs.fault_stale_copy(spark, sys.argv[1], cutoff=5).count())
+"""
+
+
+def test_written_tables_survive_a_new_session(sf0001, tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": f"{root}:{os.environ.get('PYTHONPATH', '')}"}
+    runs = [subprocess.run([sys.executable, "-c", WRITE_TWICE, sf0001, str(tmp_path / "shared")], env=env, cwd=tmp_path,
+                           capture_output=True, text=True) for _ in range(2)]
+    results = [[x for x in r.stdout.splitlines() if x.startswith("RESULT")] for r in runs]
+    assert len(results[0]) == 8, runs[0].stderr[-3000:]
+    assert results[0] == results[1]
+    assert "None" not in results[1][1]
