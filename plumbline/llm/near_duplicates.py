@@ -16,6 +16,12 @@ documents meet a few pivots rather than each other, and only while they belong
 to different components. Pivots leave the bucket, each round takes more of them,
 and rounds go on until no bucket holds an untested pair from two components. So
 a group of copies costs rows in proportion to its size, and no connection is lost.
+
+Documents that share a long passage and little else meet in many buckets without
+being similar enough. So after the first round those that are left meet by their
+rarest shingles instead: similar sets always share one among the rarest quarter of
+each. Where they first meet in that order tells how much they can share at most,
+which settles documents with a common passage without comparing their sets.
 """
 
 from __future__ import annotations
@@ -123,6 +129,34 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= SIMILAR_PERCENT * union).select("a", "b")
 
 
+def _by_rare_shingles(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents of `buckets` in new ones, where every two that are similar enough still meet.
+
+    Of n shingles a similar set has at least 75 %, so it has one of any n - 75 % + 1
+    of them; if both sets take their first ones in the same order, those have one
+    in common. Shingles of a single document come first in that order and
+    need no bucket. `rest` counts a document's shingles from the bucket's own on:
+    at the first one in common two sets can't share more than the smaller rest.
+    """
+    documents = buckets.select("rep", "n_shingles", "component").distinct()
+    each = sets.join(documents.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("rep"), F.explode("shingles").alias("band"))
+    met = each.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
+    shared = each.join(met, "band").groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("met", "band"))).alias("shared"))
+    n = F.col("n_shingles")
+    first = n - F.ceil(n * SIMILAR_PERCENT / 100) + 1
+    rarest = F.slice("shared", F.lit(1), F.greatest(F.lit(0), first - (n - F.size("shared"))).cast("int"))
+    return documents.join(shared, "rep").select(
+        "rep", "n_shingles", "component", F.size("shared").alias("size"), F.posexplode(rarest).alias("at", "b")
+    ).select(F.col("b.band").alias("band"), "rep", "n_shingles", (F.col("size") - F.col("at")).cast("long").alias("rest"), "component")
+
+
+def _undecided(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold documents of two components."""
+    ends = buckets.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return buckets.join(ends.where("lo < hi").select("band"), "band", "left_semi")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group the documents of `doc_id`, `text` into components of near duplicates.
 
@@ -142,7 +176,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         classes.join(some.select(F.col("doc_id").alias("rep"), "bands", "sketch").dropDuplicates(["rep"]), "rep")
         .select("rep", "n_shingles", "bands", "sketch"), "representatives")
     in_bands = staged(
-        reps.select("rep", "n_shingles", F.explode("bands").alias("band")), "bands")
+        reps.select("rep", "n_shingles", F.col("n_shingles").alias("rest"), F.explode("bands").alias("band")), "bands")
     met = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("met")).where("met > 1").select("band")
     bucketed = staged(in_bands.join(met, "band").withColumn("component", F.col("rep")), "buckets")
 
@@ -154,10 +188,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         pivots = bucketed.groupBy("band", part.alias("part")).agg(F.min("rep").alias("pivot"))
         heads = pivots.join(
             bucketed.select("band", F.col("rep").alias("pivot"), F.col("n_shingles").alias("pivot_n"),
+                            F.col("rest").alias("pivot_rest"),
                             F.col("component").alias("pivot_component")),
             ["band", "pivot"],
         )
-        fits = (F.least("n_shingles", "pivot_n") * 100) >= (F.greatest("n_shingles", "pivot_n") * SIMILAR_PERCENT)
+        most = F.least("rest", "pivot_rest")
+        fits = 100 * most >= SIMILAR_PERCENT * (F.col("n_shingles") + F.col("pivot_n") - most)
         pairs = (
             bucketed.join(heads, "band")
             .where((F.col("component") != F.col("pivot_component")) & fits)
@@ -184,8 +220,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         )
         left = bucketed.drop("component").join(
             pivots.select("band", F.col("pivot").alias("rep")), ["band", "rep"], "left_anti").join(component, "rep")
-        open_bands = left.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        bucketed = staged(left.join(open_bands.where("lo < hi").select("band"), "band", "left_semi"), "buckets")
+        bucketed = staged(_undecided(left), "buckets")
+        if parts == 1:
+            bucketed = staged(_undecided(staged(_by_rare_shingles(bucketed, sets), "rare-shingles")), "buckets")
         if bucketed.isEmpty():
             break
         parts *= PIVOT_GROWTH
