@@ -57,18 +57,28 @@ def nothing(spark):
     return spark.createDataFrame([], DOCUMENTS)
 
 
-def test_near_duplicates_match_all_pairs(documents, texts, nothing):
+def shingle_sets(texts: dict[int, str | None]) -> dict[int, set]:
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
-    sets = {i: shingles(t) for i, t in texts.items()}
-    group = {i: i for i in sets}
-    for _ in range(4):
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    return {i: shingles(t) for i, t in texts.items()}
+
+
+def groups_by_all_pairs(sets: dict[int, set]) -> dict[int, int]:
+    """The smallest id that each set reaches by links of similarity 0.75."""
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in sets}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
+def test_near_duplicates_match_all_pairs(documents, texts, nothing):
+    sets = shingle_sets(texts)
+    group = groups_by_all_pairs(sets)
     found = {r.doc_id: r for r in near_duplicates(documents).collect()}
     assert {i: r.component_id for i, r in found.items()} == group
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
@@ -76,6 +86,20 @@ def test_near_duplicates_match_all_pairs(documents, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_documents_with_a_common_passage(spark):
+    """Most of these share buckets without being similar enough; some pairs among them are."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijk", k=8))
+    passage = [word() for _ in range(80)]
+    texts = [passage + [word() for _ in range(rng.randint(8, 40))] for _ in range(120)]
+    texts += [t[:-rng.randint(1, 12)] + [word() for _ in range(rng.randint(1, 12))] for t in texts[60:90]]
+    made = {i: " ".join(t) for i, t in enumerate(texts)}
+    found = near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()
+    group = groups_by_all_pairs(shingle_sets(made))
+    assert {r.doc_id: r.component_id for r in found} == group
+    assert 30 < len(set(group.values())) < 130
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))
