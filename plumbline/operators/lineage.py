@@ -136,19 +136,69 @@ def closure_counts(edges_raw: DataFrame) -> DataFrame:
         F.coalesce("descendant_count", F.lit(0)).cast("long").alias("descendant_count"))
 
 
+def _on_paths(edges: DataFrame) -> DataFrame:
+    """The edges left when those that start at a source or end at a sink go, again and again."""
+    edges, n = edges.checkpoint(), None
+    while n != (now := edges.count()):
+        n = now
+        edges = edges.join(edges.select(F.col("dst").alias("src")), "src", "left_semi").join(
+            edges.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst").checkpoint()
+    return edges
+
+
+def _smallest_ancestors(edges: DataFrame) -> DataFrame:
+    """(node, group_id): for each node the smallest name among itself and all that reach it."""
+    names = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    found = names.select("node", F.col("node").alias("group_id")).checkpoint()
+    while True:
+        passed = edges.join(found.toDF("src", "passed"), "src").groupBy(F.col("dst").alias("node")).agg(
+            F.min("passed").alias("passed"))
+        found = found.join(passed, "node", "left").select(
+            "node", F.least("group_id", "passed").alias("group_id"),
+            (F.col("passed") < F.col("group_id")).alias("changed")).checkpoint()
+        settled = found.filter("changed").isEmpty()
+        found = found.drop("changed")
+        if settled:
+            return found
+
+
+def strong_groups(edges: DataFrame) -> DataFrame:
+    """(node, group_id) of every node that lies on a cycle of two or more nodes.
+
+    Nodes of one cycle have the same smallest ancestor. Where that ancestor is
+    reached from a node again, the node is in its group; such groups are set
+    aside and the rest is searched anew. The state is one row per node, never
+    the pairs of nodes that reach each other.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    groups = edges.sparkSession.createDataFrame([], "node string, group_id string")
+    left = _on_paths(edges.filter("src != dst").select("src", "dst"))
+    while not left.isEmpty():
+        smallest = _smallest_ancestors(left)
+        inside = left.join(smallest.toDF("src", "group_id"), "src").join(
+            smallest.toDF("dst", "group_id"), ["dst", "group_id"]).checkpoint()
+        members = frontier = smallest.filter("node = group_id")
+        while not frontier.isEmpty():
+            frontier = inside.join(frontier.toDF("dst", "group_id"), ["dst", "group_id"]).select(
+                F.col("src").alias("node"), "group_id").distinct().join(members, "node", "left_anti").checkpoint()
+            members = members.unionByName(frontier)
+        groups = groups.unionByName(members)
+        done = members.select("node")
+        left = _on_paths(inside.join(done.toDF("src"), "src", "left_anti").join(done.toDF("dst"), "dst", "left_anti")
+                         .select("src", "dst"))
+    return groups
+
+
 def cycles(edges_raw: DataFrame) -> DataFrame:
     """Nodes on a cycle: strongly connected groups of two or more, or a self edge."""
     e = clean_edges(edges_raw)
-    nodes, r = closure(edges_raw)
-    pairs = r.select("source", "node")
-    back = pairs.select(F.col("node").alias("source"), F.col("source").alias("node"))
-    mutual = pairs.join(back, ["source", "node"]).filter(F.col("source") != F.col("node"))
-    groups = mutual.groupBy(F.col("source").alias("node")).agg(
-        F.min("node").alias("__m"), F.count(F.lit(1)).alias("__others"))
-    self_edge = e.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
-    g = groups.select("node", F.least("node", "__m").alias("group_id"), (F.col("__others") + 1).alias("group_size"))
-    lone = self_edge.join(g, "node", "left_anti").select("node", F.col("node").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
-    return g.select("node", "group_id", F.col("group_size").cast("long")).unionByName(lone)
+    groups = strong_groups(e)
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).filter("group_size > 1")
+    shared = groups.join(sizes, "group_id").select("node", "group_id", "group_size")
+    self_edge = e.filter("src = dst").select(F.col("src").alias("node"))
+    lone = self_edge.join(shared, "node", "left_anti").select(
+        "node", F.col("node").alias("group_id"), F.lit(1).cast("long").alias("group_size"))
+    return shared.unionByName(lone)
 
 
 def reach_counts(edges_raw: DataFrame, starts: DataFrame, declared_by: str | None = "downstream") -> DataFrame:
