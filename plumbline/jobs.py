@@ -99,7 +99,7 @@ def layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             else:
                 frames.append(P.row_count_frame(t, df).select(F.lit(layer).alias("layer"), "row_count",
                                                                F.lit(0).cast("long").alias("bytes")))
-    allr = P.union_all(frames)
+    allr = P.union_all(frames) if frames else spark.createDataFrame([], "layer string, row_count long, bytes long")
     return allr.groupBy("layer").agg(
         F.count(F.lit(1)).alias("table_count"), F.sum("row_count").cast("long").alias("total_rows"),
         (F.sum("bytes") / 1024.0 / 1024.0).alias("total_mb"))

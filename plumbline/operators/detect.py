@@ -77,24 +77,19 @@ def row_ratio(pairs: list[tuple[str, str]], counts: DataFrame) -> DataFrame:
 def outlier_report(name: str, df: DataFrame, column: str, sigmas: float = 5.0, ratio_limit: float = 50.0) -> DataFrame:
     """Distribution, count beyond `sigmas` standard deviations and max/median ratio.
 
-    Pass one computes count, min, max, mean, stddev and the percentile
-    brackets; pass two counts the outliers against those one-row statistics
-    together with the exact percentile pick (the statistics row is broadcast,
-    never a single-partition window).
+    The pass that picks the exact percentiles also counts the outliers, against the
+    mean and standard deviation found by the pass before it.
     """
     v = F.col("_v")
-    base = df.select(F.col(column).cast("double").alias("_v"))
     stats = exact_percentiles(
-        base, "_v", [0.5, 0.95, 0.99],
+        df.select(F.col(column).cast("double").alias("_v")), "_v", [0.5, 0.95, 0.99],
         extra_aggs=[F.min(v).alias("min_val"), F.max(v).alias("max_val"),
                     F.avg(v).alias("avg"), F.stddev_samp(v).alias("sd")],
+        second_aggs=[F.count_if(F.abs(v - F.col("avg")) > F.lit(sigmas) * F.col("sd")).alias("outlier_count")],
     )
-    one = stats.select("avg", "sd")
-    outliers = base.filter(v.isNotNull()).crossJoin(F.broadcast(one)).agg(
-        F.count_if(F.col("sd").isNotNull() & (F.abs(v - F.col("avg")) > F.lit(sigmas) * F.col("sd"))).alias("outlier_count"))
     med = F.col("p_0")
     ratio = F.when((med > 0), round_half_up(F.col("max_val") / med, 1)).otherwise(F.lit(0.0))
-    out = stats.crossJoin(outliers).select(
+    out = stats.select(
         F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
         F.col("n").alias("total_rows"), "min_val", "max_val",
         round_half_up("avg", 2).alias("avg_val"), round_half_up("sd", 2).alias("stddev_val"),

@@ -20,9 +20,9 @@ def volume_anomalies(load_log: DataFrame, max_share: float = 0.05, min_loads: in
                      threshold: float = 3.5) -> DataFrame:
     """Robust z-score of each successful load's volume on a log scale.
 
-    Per table the model is the median of log(1 + rows) and the median
-    absolute deviation around it (both exact, via bounded percentile passes).
-    anomaly_score = |log(1 + rows) - median| / (1.4826 * MAD), so a load
+    Per table the model is the median of its loads' rows and the median absolute
+    deviation (MAD) of log(1 + rows) around log(1 + median), both exact.
+    anomaly_score = |log(1 + rows) - log(1 + median)| / (1.4826 * MAD), so a load
     farther from the median on the log scale never scores lower. A load is
     flagged when its score exceeds `threshold` and it is among the top
     `max_share` of its table's loads by score (ties kept together, never
@@ -31,8 +31,8 @@ def volume_anomalies(load_log: DataFrame, max_share: float = 0.05, min_loads: in
     """
     loads = load_log.filter((F.col("status") == "SUCCESS") & F.col("rows_loaded").isNotNull()).dropDuplicates(
         ["load_id"]).select("load_id", "table_name", "rows_loaded", F.log1p(F.col("rows_loaded").cast("double")).alias("lv"))
-    med = exact_percentiles(loads, "lv", [0.5], group_cols=["table_name"]).select(
-        "table_name", F.col("n").alias("loads"), F.col("p_0").alias("median_lv"))
+    med = exact_percentiles(loads, "rows_loaded", [0.5], group_cols=["table_name"]).select(
+        "table_name", F.col("n").alias("loads"), F.col("p_0").alias("median_rows"), F.log1p("p_0").alias("median_lv"))
     dev = loads.join(med, "table_name").withColumn("ad", F.abs(F.col("lv") - F.col("median_lv")))
     mad = exact_percentiles(dev, "ad", [0.5], group_cols=["table_name"]).select(
         "table_name", F.col("p_0").alias("mad"))
@@ -48,7 +48,7 @@ def volume_anomalies(load_log: DataFrame, max_share: float = 0.05, min_loads: in
     flag = (F.col("loads") >= min_loads) & (F.col("anomaly_score") > threshold) & (F.col("at_least") <= allowed)
     return scored.select(
         "load_id", "table_name", "rows_loaded",
-        F.expm1(F.col("median_lv")).alias("expected_rows"),
+        F.greatest("median_rows", F.lit(1.0)).alias("expected_rows"),
         "anomaly_score", flag.alias("is_anomaly"),
     )
 

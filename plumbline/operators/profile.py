@@ -117,20 +117,19 @@ def inspect_tables(tables: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF, hig
 
 
 def distinct_counts(name: str, df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values of every column in one aggregate."""
-    cols = df.columns
-    wide = df.agg(
-        F.count(F.lit(1)).alias("__total"),
-        *[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)],
-    )
-    return wide.select(
-        F.lit(name).alias("table_name"),
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col("__total").alias("total_rows"),
-                     F.col(f"d{i}").alias("distinct_count"))
-            for i, c in enumerate(cols)
-        ])),
-    )
+    """Exact distinct non-null values of every column.
+
+    Each column is grouped by itself: a narrow scan whose repeats collapse
+    map-side, where one aggregate over all columns would copy every row once
+    per column.
+    """
+    return union_all([
+        df.groupBy(F.col(c).alias("__v")).agg(F.count(F.lit(1)).alias("__m")).agg(
+            F.coalesce(F.sum("__m"), F.lit(0)).cast("long").alias("total_rows"),
+            F.count("__v").alias("distinct_count"),
+        ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "total_rows", "distinct_count")
+        for c in df.columns
+    ])
 
 
 def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
@@ -139,65 +138,58 @@ def column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
         "distinct_ratio", F.try_divide(F.col("distinct_count").cast("double"), F.col("total_rows").cast("double")))
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
-    """Estimated distinct non-null values of every column, exact for small counts.
+def approx_distinct_profile(tables: dict[str, DataFrame], log_entries: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of every column, from one scan per table.
 
-    One HyperLogLog++ pass per table estimates every column. Columns whose
-    estimate is below `exact_below` are then counted exactly in one more
-    pass; that aggregate stays small because each such column has few
-    distinct values, so the map-side partial distinct collapses it.
+    A theta sketch of 2^`log_entries` hashes is exact until it is full; beyond
+    that its standard error is 2^(-`log_entries` / 2), under 1 % here.
     """
     frames = []
     for name, df in tables.items():
         cols = df.columns
+        # The sketch takes few types and skips empty strings, so it is fed hashes.
+        hashes = [F.when(F.col(c).isNotNull(), F.xxhash64(c)) for c in cols]
         wide = df.agg(
             F.count(F.lit(1)).alias("__total"),
-            *[F.approx_count_distinct(F.col(c), rsd).alias(f"a{i}") for i, c in enumerate(cols)],
+            *[F.theta_sketch_estimate(F.theta_sketch_agg(h, log_entries)).alias(f"a{i}") for i, h in enumerate(hashes)],
         )
-        est = wide.collect()[0]
-        small = [c for i, c in enumerate(cols) if est[f"a{i}"] < exact_below]
-        exact = {}
-        if small:
-            row = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in small]).collect()[0]
-            exact = {c: row[c] for c in small}
-        rows = [(name, c, est["__total"], int(exact.get(c, est[f"a{i}"]))) for i, c in enumerate(cols)]
-        frames.append(df.sparkSession.createDataFrame(
-            rows, "table_name string, column_name string, total_rows long, approx_distinct long"))
+        frames.append(wide.select(
+            F.lit(name).alias("table_name"),
+            F.inline(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col("__total").alias("total_rows"),
+                         F.col(f"a{i}").cast("long").alias("approx_distinct"))
+                for i, c in enumerate(cols)
+            ])),
+        ))
     return union_all(frames)
 
 
 def duplicate_report(name: str, df: DataFrame) -> DataFrame:
     """Exact repeated rows and repeated values of the first column.
 
-    Rows are first grouped on all columns (distinct rows with their
-    multiplicity); key statistics are then taken over the distinct rows,
-    grouped on the key with null keys set aside, so a large null-key
-    population never lands in one task.
+    Rows are grouped on all columns (distinct rows with their multiplicity),
+    those by key, and the keys are summed up: one scan. Both groupings combine
+    map-side, so many rows with one key or none never meet in one task.
     """
     key = df.columns[0]
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
-    totals = distinct_rows.agg(
-        F.sum("__m").alias("total_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col(key).isNull(), F.col("__m")).otherwise(0)).alias("null_keys"),
-    )
-    per_key = (
-        distinct_rows.filter(F.col(key).isNotNull())
-        .groupBy(key).agg(F.sum("__m").alias("rows"), F.count(F.lit(1)).alias("variants"))
-        .agg(
-            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-        )
-    )
-    return totals.crossJoin(per_key).select(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
-        F.col("distinct_rows").cast("long"),
-        (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-        F.lit(key).alias("key_column"),
-        F.coalesce(F.col("null_keys"), F.lit(0)).cast("long").alias("null_keys"),
-        F.col("repeated_keys").cast("long"),
-        F.col("conflicting_keys").cast("long"),
+    per_key = distinct_rows.groupBy(F.col(key).alias("__k")).agg(
+        F.sum("__m").alias("rows"), F.count(F.lit(1)).alias("variants"))
+    is_key = F.col("__k").isNotNull()
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    return per_key.agg(
+        total("rows").alias("total_rows"),
+        total("variants").alias("distinct_rows"),
+        total(F.when(~is_key, F.col("rows"))).alias("null_keys"),
+        F.count_if(is_key & (F.col("rows") > 1)).alias("repeated_keys"),
+        F.count_if(is_key & (F.col("variants") > 1)).alias("conflicting_keys"),
+    ).select(
+        F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
+        (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.lit(key).alias("key_column"), "null_keys", "repeated_keys", "conflicting_keys",
     )
 
 

@@ -18,6 +18,8 @@ h = q * (n - 1), as SQL `percentile_cont` does.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +58,13 @@ def exact_percentiles(
     group_cols: list[str] | None = None,
     rows_hint: int | None = None,
     extra_aggs: list[Column] | None = None,
+    second_aggs: list[Column] | None = None,
 ) -> DataFrame:
     """Exact percentiles of non-null `value`, per group.
 
-    Returns group columns, `n` (non-null values), any `extra_aggs`, and one
-    column `p_<i>` per entry of `qs` (null when a group has no values).
+    Returns group columns, `n` (non-null values), any `extra_aggs` over the
+    values `_v`, any `second_aggs` (over `_v` and the results of `extra_aggs`),
+    and one column `p_<i>` per entry of `qs` (null when a group has no values).
     """
     group_cols = list(group_cols or [])
     v = F.col(value).cast("double")
@@ -82,14 +86,20 @@ def exact_percentiles(
     # A group of at most `acc` values is bracketed whole (min to max): the
     # sketch's rank margin only covers the wanted rank once n exceeds acc.
     small = F.col("n") <= acc
+    carried = [c for c in first.columns if c not in (*group_cols, "_b", "_mn", "_mx")]
     bounds = first.select(
-        *group_cols,
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], *carried,
         *[F.when(small, F.col("_mn")).otherwise(F.col("_b")[2 * i]).alias(f"_lo{i}") for i in range(len(qs))],
         *[F.when(small, F.col("_mx")).otherwise(F.col("_b")[2 * i + 1]).alias(f"_hi{i}") for i in range(len(qs))],
     )
     # The bounds table has one row per group; AQE broadcasts it when small.
-    joined = src.join(bounds, group_cols, "inner") if group_cols else src.crossJoin(F.broadcast(bounds))
-    aggs = []
+    if group_cols:
+        same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)])
+        joined = src.join(bounds, same)
+    else:
+        joined = src.crossJoin(F.broadcast(bounds))
+    aggs = [F.first(c).alias(c) for c in carried if c != "n"] + list(second_aggs or [])
+    kept = [*group_cols, *carried]
     for i in range(len(qs)):
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
         x = F.col("_v")
@@ -101,9 +111,8 @@ def exact_percentiles(
             F.first(lo).alias(f"_lo{i}"),
             F.first(hi).alias(f"_hi{i}"),
         ]
-    second = joined.groupBy(*group_cols).agg(*aggs)
-    first = first.drop("_b", "_mn", "_mx")
-    out = first.join(second, group_cols, "left") if group_cols else first.crossJoin(second)
+    out = joined.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), *aggs)
+    kept += [c for c in out.columns if c not in kept and not c.startswith("_")]
     cols = []
     for i, q in enumerate(qs):
         n = F.col("n")
@@ -116,4 +125,4 @@ def exact_percentiles(
         v2 = _pick(s, *args, k2)
         val = F.when(n > 0, v1 + (h - k1.cast("double")) * (v2 - v1))
         cols.append(val.alias(f"p_{i}"))
-    return out.select(*first.columns, *cols)
+    return out.select(*kept, *cols)

@@ -121,7 +121,7 @@ def recompute_dates(orders: DataFrame, lines: DataFrame, customers: DataFrame, d
     stg = M.stage_orders(orders)
     d = F.broadcast(dates.select(F.col("order_date").alias("__d")))
     stg = stg.join(d, stg.order_date.eqNullSafe(F.col("__d")), "left_semi")
-    return M.revenue_mart(M.order_fact(stg, M.stage_lineitems(lines), M.stage_customers(customers))).select(*MART_COLUMNS)
+    return M.revenue_mart(M.revenue_lines(stg, M.stage_lineitems(lines), customers)).select(*MART_COLUMNS)
 
 
 def incremental_mart_revenue(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.exprs import money, round_half_up
+from plumbline.operators.dedupe import latest_per_key
 from plumbline.sources.tables import read_table
 
 
@@ -90,22 +91,10 @@ CUSTOMER_COLUMNS = [
 
 
 def latest_customer_rows(raw_customers: DataFrame) -> DataFrame:
-    """One delivered row per non-null customer key: the latest loaded version.
-
-    An aggregate with `max_by` rather than a ranking window: the partial
-    aggregate runs map-side, so a key with many versions never gathers all
-    of them into one task's sort buffer.
-    """
-    attrs = [c for c, _ in CUSTOMER_COLUMNS[1:]] + ["_ingested_at"]
-    # Ties on the load time are broken by the row's own values so the
-    # choice is deterministic.
-    order = F.struct(F.col("_ingested_at"), *[F.col(c) for c in attrs[:-1]])
-    latest = (
-        raw_customers.filter(F.col("c_custkey").isNotNull())
-        .groupBy("c_custkey")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in attrs]), order).alias("v"))
-    )
-    return latest.select("c_custkey", *[F.col(f"v.{c}").alias(c) for c in attrs])
+    """One delivered row per non-null customer key: the latest loaded version."""
+    return latest_per_key(
+        raw_customers.select(*[c for c, _ in CUSTOMER_COLUMNS], "_ingested_at").filter(F.col("c_custkey").isNotNull()),
+        ["c_custkey"], "_ingested_at")
 
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
@@ -115,6 +104,13 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
     )
 
 
+def stage_customer_attributes(raw_customers: DataFrame, wanted: list[str]) -> DataFrame:
+    """Key and `wanted` columns of the staged customers, reading only those from the raw table."""
+    columns = [(src, dst) for src, dst in CUSTOMER_COLUMNS if dst in ("customer_key", *wanted)]
+    raw = raw_customers.select(*[c for c, _ in columns], "_ingested_at").filter(F.col("c_custkey").isNotNull())
+    return latest_per_key(raw, ["c_custkey"], "_ingested_at").select(*[F.col(src).alias(dst) for src, dst in columns])
+
+
 # ------------------------------------------------------------------ marts
 
 FCT_COLUMNS = [
@@ -126,13 +122,11 @@ FCT_COLUMNS = [
 ]
 
 
-def order_fact(stg_orders: DataFrame, stg_lineitems: DataFrame, stg_customers: DataFrame) -> DataFrame:
-    """Line-grain fact: orders x lines on the order key, customers attached.
+FCT_CUSTOMER_COLUMNS = ["customer_name", "market_segment", "account_balance"]
 
-    Both big sides shuffle once on order_key (or AQE broadcasts the smaller
-    one when its measured size allows); the customer side is keyed and
-    joins on customer_key, which AQE broadcasts when it is small enough.
-    """
+
+def order_lines(stg_orders: DataFrame, stg_lineitems: DataFrame) -> DataFrame:
+    """Orders x lines on the order key, both sides shuffled once on it."""
     o = stg_orders.select(
         "order_key", "customer_key", "order_date", "order_year", "order_month",
         "order_status", "order_status_label", "order_priority", "clerk_id",
@@ -141,8 +135,23 @@ def order_fact(stg_orders: DataFrame, stg_lineitems: DataFrame, stg_customers: D
         "order_key", "line_number", "part_key", "supplier_key", "quantity", "extended_price",
         "discount_pct", "tax_pct", "net_price", "gross_price", "ship_date", "ship_mode",
     )
-    c = stg_customers.select("customer_key", "customer_name", "market_segment", "account_balance")
-    return o.join(li, "order_key", "inner").join(c, "customer_key", "left").select(*FCT_COLUMNS)
+    return o.join(li, "order_key", "inner")
+
+
+def order_fact(stg_orders: DataFrame, stg_lineitems: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Line-grain fact: order lines with their customer attached.
+
+    The customer side has one row per key and joins on customer_key; adaptive
+    execution broadcasts it when its measured size is small enough.
+    """
+    c = stg_customers.select("customer_key", *FCT_CUSTOMER_COLUMNS)
+    return order_lines(stg_orders, stg_lineitems).join(c, "customer_key", "left").select(*FCT_COLUMNS)
+
+
+def revenue_lines(stg_orders: DataFrame, stg_lineitems: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The order lines with the one customer attribute that the revenue mart groups by."""
+    segments = stage_customer_attributes(raw_customers, ["market_segment"])
+    return order_lines(stg_orders, stg_lineitems).join(segments, "customer_key", "left")
 
 
 MART_KEYS = ["order_date", "order_year", "order_month", "market_segment", "order_status_label"]
@@ -236,11 +245,13 @@ def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_fact(stg_orders(spark, data_dir), stg_lineitems(spark, data_dir), stg_customers(spark, data_dir))
+    customers = stage_customer_attributes(_raw(spark, data_dir, "raw_customers"), FCT_CUSTOMER_COLUMNS)
+    return order_fact(stg_orders(spark, data_dir), stg_lineitems(spark, data_dir), customers)
 
 
 def mart_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_mart(fct_orders(spark, data_dir))
+    return revenue_mart(revenue_lines(
+        stg_orders(spark, data_dir), stg_lineitems(spark, data_dir), _raw(spark, data_dir, "raw_customers")))
 
 
 def fct_orders_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,5 +271,6 @@ def models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     so = stg_orders(spark, data_dir)
     sl = stg_lineitems(spark, data_dir)
     sc = stg_customers(spark, data_dir)
-    fct = order_fact(so, sl, sc)
-    return {"stg_orders": so, "stg_lineitems": sl, "stg_customers": sc, "fct_orders": fct, "mart_revenue": revenue_mart(fct)}
+    mart = revenue_mart(revenue_lines(so, sl, _raw(spark, data_dir, "raw_customers")))
+    return {"stg_orders": so, "stg_lineitems": sl, "stg_customers": sc, "fct_orders": fct_orders(spark, data_dir),
+            "mart_revenue": mart}
