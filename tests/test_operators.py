@@ -17,7 +17,7 @@ from plumbline.operators import faults as FT
 from plumbline.operators import lineage as G
 from plumbline.operators.dedupe import latest_per_key
 from plumbline.operators.heavy_keys import heavy_keys
-from plumbline.operators.profile import duplicate_report, null_stats
+from plumbline.operators.profile import approx_distinct_profile, duplicate_report, null_stats
 from plumbline.operators.quantiles import exact_percentiles
 
 
@@ -133,6 +133,20 @@ def test_latest_per_key_keeps_newest_and_drops_repeats(spark):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, latest_per_key(df, ["k", "n"], "at").collect()), key=str)
 
 
+def test_heavy_keys_beyond_double_precision(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(big,)] * 50 + [(None,)] * 50, "k long")
+    assert [tuple(r)[2:] for r in heavy_keys("t", df, ["k"]).collect()] == [(big, 50, 0.5)]
+
+
+def test_approximate_distinct_counts(spark):
+    # Empty strings are values, nulls are not; small counts are exact.
+    df = spark.range(200_000).selectExpr("id", "if(id % 2 = 0, '', null) s", "id % 99 few")
+    got = {r["column_name"]: r["approx_distinct"] for r in approx_distinct_profile({"t": df}).collect()}
+    assert got["s"] == 1 and got["few"] == 99 and abs(got["id"] - 200_000) < 10_000
+    assert {r["approx_distinct"] for r in approx_distinct_profile({"t": df.limit(0)}).collect()} == {0}
+
+
 def test_duplicate_report_counts(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "x"), (2, "x"), (3, "z"), (None, "n"), (None, "n")],
                                "k long, v string")
@@ -209,11 +223,17 @@ def test_lineage_reach_matches_brute_force_with_cycles(spark):
     for r in G.closure(edge_frame(spark, pairs))[1].collect():
         got.setdefault(r["source"], {})[r["node"]] = r["distance"]
     assert {k: v for k, v in got.items() if v} == {k: v for k, v in brute.items() if v}
-    cyc = {r["node"]: (r["group_id"], r["group_size"]) for r in G.cycles(edge_frame(spark, pairs)).collect()}
-    assert cyc["N.3"][1] >= 1 and cyc["N.1"][0] == cyc["N.2"][0]
-    for n, (gid, size) in cyc.items():
-        members = [m for m in brute if m in brute.get(n, {}) and n in brute.get(m, {})]
-        assert size == max(1, len(set(members) | {n}))
+    # A node reaches itself only on a cycle.
+    groups = {n: {m for m in brute if m in brute[n] and n in brute[m]} for n in brute if n in brute[n]}
+    got = {(r["node"], r["group_id"], r["group_size"]) for r in G.cycles(edge_frame(spark, pairs)).collect()}
+    assert got == {(n, min(g), len(g)) for n, g in groups.items()}
+
+
+def test_cycles_of_separate_groups_behind_each_other(spark):
+    pairs = [("Z", "Y"), ("Y", "Z"), ("Y", "C"), ("C", "D"), ("D", "E"), ("E", "C"), ("E", "A"), ("A", "B"), ("Q", "Q"), ("A", "Z2"),
+             ("B", "K"), ("K", "L"), ("L", "K")]
+    got = {(r["node"], r["group_id"], r["group_size"]) for r in G.cycles(edge_frame(spark, pairs)).collect()}
+    assert got == {("Y", "Y", 2), ("Z", "Y", 2), ("C", "C", 3), ("D", "C", 3), ("E", "C", 3), ("Q", "Q", 1), ("K", "K", 2), ("L", "K", 2)}
 
 
 def test_lineage_stops_on_two_node_cycle(spark):
