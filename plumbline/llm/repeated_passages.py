@@ -8,7 +8,10 @@ survives once.
 
 A sentence ends with closing punctuation or a line. A capitalised word also
 begins one, so a passage pasted into the middle of a sentence is found from its
-own first word; and sentences without an end are cut every sixteen words.
+own first word. Longer sentences are also cut before the word with the smallest
+hash of every eight in a row. These cuts depend on nearby words alone, so equal
+passages get equal cuts wherever they stand: every common passage of fifty words
+is found, and at most fifteen words at either end of it stay.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from plumbline.llm.words import Powers, Words, range_hashes, words_of
 
 SPAN_SENTENCES = 2
 SPAN_WORDS = 20
-SENTENCE_WORDS = 16
+CUT_WORDS = 8
 SPAN_POWERS = Powers(np.uint64(0x8CB92BA72F3D8DD7))
 CLOSING = np.isin(np.arange(256), list(b".!?"))
 QUOTES = np.isin(np.arange(256), list(b"\"')]"))
@@ -47,8 +50,12 @@ def sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     begins[1:] |= closes[:-1]
     begins[lines[lines < n]] = True
     begins[words.first[:-1][words.first[:-1] < n]] = True
-    start = np.flatnonzero(begins)
-    begins |= (np.arange(n) - np.repeat(start, np.diff(start, append=n))) % SENTENCE_WORDS == 0
+    sentence = np.cumsum(begins)
+    here = np.arange(max(n - CUT_WORDS + 1, 0))
+    least = here
+    for ahead in range(1, CUT_WORDS):
+        least = np.where(words.hashes[here + ahead] < words.hashes[least], here + ahead, least)
+    begins[least[sentence[here] == sentence[here + CUT_WORDS - 1]]] = True
     start = np.flatnonzero(begins)
     return start, np.searchsorted(start, words.first)
 
@@ -123,10 +130,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     found = staged(
         documents.where("doc_id is not null and text is not null").select(ids.alias("doc_id"), "text").mapInArrow(_spans, SPANS),
         "spans")
-    shared = (
+    # Few spans are shared. Writing them ends the exchange of all spans before the join begins another.
+    shared = staged(
         found.where("not again").groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
-        .where("owner < other").select("span", "owner")
-    )
+        .where("owner < other").select("span", "owner"),
+        "shared-spans")
     repeated = found.where("not again").join(shared, "span").where("doc_id > owner").select("doc_id", "first", "last")
     run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
     covered = repeated.union(found.where("again").select("doc_id", "first", "last")).groupBy("doc_id").agg(

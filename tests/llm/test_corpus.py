@@ -176,6 +176,19 @@ def test_repeated_passages_stay_once(spark, documents, nothing):
     assert remove_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_without_sentence_ends(spark):
+    """One long lower-case sentence, made up for this test, holds the passage after lead-ins of every length."""
+    rng = random.Random(12)
+    some = lambda n: ["".join(rng.choices("abcdefghijk", k=8)) for _ in range(n)]
+    passage = some(50)
+    rows = [(i, " ".join(some(i) + passage + some(20))) for i in range(24)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1]
+    for i in range(1, 24):
+        left, own = found[i].split(), set(rows[i][1].split()) - set(passage)
+        assert own <= set(left) and len(set(left) & set(passage)) <= 30
+
+
 def test_fingerprints_follow_the_edit(documents, texts, nothing):
     rows = {r.doc_id: r for r in fingerprint_edits(documents).collect()}
     ids = sorted(texts, reverse=True)
