@@ -2,9 +2,10 @@
 
 Tokens are counted per source, language and topic. Raking finds one factor for
 each source, language and topic such that the weighted tokens meet the target
-share of every one of them. The weights are then scaled to probabilities: the
-highest-weighted tenth of the tokens is kept whole, the rest is sampled in
-proportion, so no document is repeated and few rare groups decide the size.
+share of every one of them. The weights are then scaled to probabilities, as
+large as they can be while the sample still meets every target within one
+percent of it. No document is repeated, so groups that are to grow most are
+kept whole and set the sample's size.
 
 The table of sources stays in Spark, one row per source, whatever their number;
 only sums per language and topic pass through the driver.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from plumbline.llm.staging import staged
 
 FLATTEN = 0.7
-WHOLE = 0.1
+TOLERANCE = 0.01
 STEPS = 16
 ROUNDS = 50
 CLOSE = 1e-4
@@ -109,20 +110,26 @@ def rake(cells: DataFrame, source: float = FLATTEN, lang: float | Mapping[str, f
         "source", "lang", "topic", "tokens", (F.col("factor") * small(F.col("lang"), F.col("topic"))).alias("weight")), "weights")
 
 
-def chances(weights: DataFrame, whole: float = WHOLE) -> DataFrame:
-    """source, lang, topic and the chance to keep a document, in proportion to `weight`.
+def chances(weights: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """source, lang, topic and the chance to keep a document, in proportion to `weight` up to 1.
 
-    The cells with the highest weights, up to the share `whole` of all tokens,
-    get chance 1. The level is read from a histogram with STEPS bins per doubling.
+    Cells above the level of chance 1 lose weight. The level is the lowest at
+    which no source, language or topic loses more than the share `tolerance` of
+    its own, read from histograms with STEPS bins per doubling.
     """
-    step = F.ceil(F.log2("weight") * STEPS).alias("step")
-    bins = sorted(((r["step"], r["tokens"]) for r in weights.where("weight > 0").groupBy(step).agg(
-        F.sum("tokens").alias("tokens")).collect()), reverse=True)
-    above, level = 0.0, 0
-    for level, tokens in bins:
-        above += tokens
-        if above >= whole * sum(n for _, n in bins):
-            break
+    names = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("name")) for k in ("source", "lang", "topic")])
+    bins = weights.where("weight > 0").select(
+        F.explode(names).alias("group"), F.ceil(F.log2("weight") * STEPS).alias("step"), "tokens", "weight",
+    ).groupBy("group", "step").agg(F.sum("tokens").alias("tokens"), F.sum(F.col("weight") * F.col("tokens")).alias("mass"))
+    groups = bins.groupBy("group").agg(F.collect_list(F.struct("step", "tokens", "mass")).alias("bins"), F.sum("mass").alias("mass"))
+
+    def lost(step: Column) -> Column:
+        level = F.pow(F.lit(2.0), step / STEPS)
+        return F.aggregate("bins", F.lit(0.0), lambda total, b: total + F.when(
+            b["step"] > step, b["mass"] - level * b["tokens"]).otherwise(0.0))
+
+    steps = F.filter(F.transform("bins", lambda b: b["step"]), lambda step: lost(step) <= tolerance * F.col("mass"))
+    level = groups.agg(F.max(F.array_min(steps))).first()[0] or 0
     return weights.select("source", "lang", "topic", F.least(F.lit(1.0), F.col("weight") / 2 ** (level / STEPS)).alias("chance"))
 
 

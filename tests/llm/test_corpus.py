@@ -274,6 +274,18 @@ def test_raking_meets_every_target(spark):
     assert all(share("source", f"s{i}") == pytest.approx(1 / 9, abs=1e-3) for i in range(9))
 
 
+def test_the_drawn_sample_meets_the_targets(spark):
+    """Capitals, made up for this test, are 2 % of the tokens and are to be 20 %."""
+    text = "some words in a row " * 5
+    rows = [(i, text.upper() if i % 50 == 0 else text, f"s{i % 3}", "en" if i % 4 else "de") for i in range(12_000)]
+    drawn = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"),
+                        source=0.0, lang={"en": 0.5, "de": 0.5}, topic={"prose": 0.8, "capitals": 0.2}).collect()
+    share = lambda chosen: sum(map(chosen, drawn)) / len(drawn)
+    assert share(lambda r: r.text.isupper()) == pytest.approx(0.2, abs=0.04)
+    assert share(lambda r: r.lang == "de") == pytest.approx(0.5, abs=0.06)
+    assert all(share(lambda r: r.source == f"s{i}") == pytest.approx(1 / 3, abs=0.06) for i in range(3))
+
+
 def test_mixing_draws_existing_rows(documents, nothing):
     drawn = mix_sources(documents)
     assert drawn.columns == [*documents.columns, "chance"]
