@@ -52,7 +52,6 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
-MARKED = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -64,9 +63,9 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(names) and not FURNITURE_WORDS.isdisjoint(WORD.findall(names.lower()))
 
 
-def page_lines(page: str | None) -> list[tuple[int, str]]:
-    """The page's lines outside furniture, in page order, as (ARTICLE or PLAIN, text)."""
-    page = page or ""
+def page_lines(page: str | None) -> tuple[list[tuple[int, str]], bool]:
+    """The page's lines outside furniture, in page order, as (ARTICLE or PLAIN, text), and whether it has an article."""
+    page, marked = page or "", False
     lines: list[tuple[int, str]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # tag, inside furniture, inside an article
@@ -109,11 +108,13 @@ def page_lines(page: str | None) -> list[tuple[int, str]]:
         _, furniture, article = stack[-1] if stack else ("", False, False)
         if tag not in INLINE or token[3]:
             furniture = furniture or _is_furniture(tag, token[3], article)
-            stack.append((tag, furniture, article or tag in ("article", "main")))
+            article = article or tag in ("article", "main")
+            marked = marked or article and not furniture
+            stack.append((tag, furniture, article))
     if not (stack and stack[-1][1]):
         parts.append(page[at:])
     end_line()
-    return lines
+    return lines, marked
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -147,21 +148,24 @@ def _with_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
-            pages = batch.column(2).to_pylist()
-            lines = [page_lines(page) for page in pages]
-            articles = ["\n".join(text for zone, text in page if zone == ARTICLE) for page in lines]
-            plain = [None if MARKED.search(page or "") else [text for _, text in found] for page, found in zip(pages, lines)]
+            pages = [page_lines(page) for page in batch.column(2).to_pylist()]
+            plain = [[i for i, (zone, _) in enumerate(lines) if zone == PLAIN] for lines, _ in pages]
+            texts = [[text for _, text in lines] for lines, _ in pages]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(articles, pa.string()), pa.array(plain, pa.list_(pa.string()))],
-                ["page_id", "url", "article", "plain"])
+                [batch.column(0), batch.column(1), pa.array([marked for _, marked in pages], pa.bool_()),
+                 pa.array(texts, pa.list_(pa.string())), pa.array(plain, pa.list_(pa.int32()))],
+                ["page_id", "url", "marked", "lines", "plain"])
 
 
 def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for own, near in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            shared = shared_lines(own or [], near or [])
-            texts.append("\n".join(line for i, line in enumerate(own or []) if i not in shared))
+        for marked, lines, plain, near in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+            if near is None:
+                dropped = set(plain) if marked else set()
+            else:
+                dropped = {plain[i] for i in shared_lines([lines[i] for i in plain], near)}
+            texts.append("\n".join(line for i, line in enumerate(lines) if i not in dropped))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
@@ -193,16 +197,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     Lines are separated by a newline; white space inside a line is one space;
     character references are decoded. One row per input row. Null, empty and
     text-free pages get an empty text. A page without url or without a
-    neighbour keeps all its unzoned lines. Other columns are not read.
+    neighbour keeps its article alone, or all its unzoned lines if it has no
+    article. Other columns are not read.
     """
     columns = [F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html"]
     lines = staged(
-        pages.select(*columns).mapInArrow(_with_lines, "page_id long, url string, article string, plain array<string>"),
+        pages.select(*columns).mapInArrow(
+            _with_lines, "page_id long, url string, marked boolean, lines array<string>, plain array<int>"),
         "page-lines")
-    silent = lines.where("plain is not null")
+    silent = lines.where(F.size("plain") > 0)
     near = nearest_pages(silent)
     others = silent.join(near.select(F.col("near_id").alias("page_id")).distinct(), "page_id", "left_semi")
-    others = others.dropDuplicates(["page_id"]).select(F.col("page_id").alias("near_id"), F.col("plain").alias("near"))
+    others = others.dropDuplicates(["page_id"]).select(
+        F.col("page_id").alias("near_id"), F.transform("plain", lambda i: F.get("lines", i)).alias("near"))
     paired = silent.join(near, "page_id", "left").join(others, "near_id", "left")
-    plain = paired.select("page_id", "url", "plain", "near").mapInArrow(_differenced, "page_id long, url string, text string")
-    return lines.where("plain is null").select("page_id", "url", F.col("article").alias("text")).unionByName(plain)
+    differenced = paired.select("page_id", "url", "marked", "lines", "plain", "near").mapInArrow(
+        _differenced, "page_id long, url string, text string")
+    zoned = lines.where(F.size("plain") == 0).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
+    return zoned.unionByName(differenced)

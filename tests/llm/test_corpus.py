@@ -215,6 +215,20 @@ def test_main_text_keeps_the_article_only(spark):
                      7: "Site name\nalone\nAll rights reserved"}
 
 
+def texts_of_pages(spark, pages: list[str]) -> list[str]:
+    """The main texts of pages in one folder."""
+    rows = [(i, f"http://a/x/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_lines_outside_the_article_are_compared(spark):
+    page = "<div>Site name</div><h1>{0} title</h1><article><p>{0} story</article><div>All rights reserved</div>"
+    bare = "<div>Site name</div><!-- <article> --><div>{}</div><aside><article>teaser</article></aside>"
+    assert texts_of_pages(spark, [page.format("first"), page.format("second"), bare.format("third")]) == [
+        "first title\nfirst story", "second title\nsecond story", "third"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
