@@ -173,9 +173,11 @@ def _differenced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def nearest_pages(pages: DataFrame) -> DataFrame:
     """Columns page_id, near_id: another page of the host under the deepest folder both URLs share.
 
-    Of the pages under a folder, the one with the smallest id is every other
-    page's neighbour, and the next one its own; so no folder is gathered or
-    sorted, however many pages it has. Pages alone on their host do not appear.
+    Copies of a page tell nothing about it, so a neighbour's unzoned lines
+    (hashed in `look`) differ. Of the pages under a folder, the one with the
+    smallest id is the neighbour of all that differ from it, and the first that
+    differs is the neighbour of the others; so no folder is gathered or sorted,
+    however many pages it has. Pages without such a neighbour do not appear.
     """
     host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*([^?#]*)", 1)
@@ -183,11 +185,12 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     folders = F.transform(F.sequence(F.lit(0), F.lit(FOLDERS)),
                           lambda depth: F.concat_ws("/", host, F.lit(depth), F.slice(parts, F.lit(1), depth + 1)))
     places = pages.where("url is not null and page_id is not null").select(
-        "page_id", F.posexplode(folders).alias("depth", "folder"))
-    first = places.groupBy("folder").agg(F.min("page_id").alias("first"))
-    second = places.join(first, "folder").where("page_id > first").groupBy("folder").agg(
-        F.min("first").alias("first"), F.min("page_id").alias("second"))
-    near = F.when(F.col("page_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
+        "page_id", "look", F.posexplode(folders).alias("depth", "folder"))
+    first = places.groupBy("folder").agg(F.min("page_id").alias("first"), F.min_by("look", "page_id").alias("first_look"))
+    second = places.join(first, "folder").where("page_id > first and look != first_look").groupBy("folder").agg(
+        F.min("first").alias("first"), F.min("first_look").alias("first_look"), F.min("page_id").alias("second"))
+    alike = (F.col("page_id") == F.col("first")) | (F.col("look") == F.col("first_look"))
+    near = F.when(alike, F.col("second")).otherwise(F.col("first"))
     return places.join(second, "folder").groupBy("page_id").agg(F.max_by(near, "depth").alias("near_id"))
 
 
@@ -206,10 +209,11 @@ def main_text(pages: DataFrame) -> DataFrame:
             _with_lines, "page_id long, url string, marked boolean, lines array<string>, plain array<int>"),
         "page-lines")
     silent = lines.where(F.size("plain") > 0)
-    near = nearest_pages(silent)
+    plain = F.transform("plain", lambda i: F.get("lines", i))
+    near = nearest_pages(silent.select("page_id", "url", F.xxhash64(plain).alias("look")))
     others = silent.join(near.select(F.col("near_id").alias("page_id")).distinct(), "page_id", "left_semi")
     others = others.dropDuplicates(["page_id"]).select(
-        F.col("page_id").alias("near_id"), F.transform("plain", lambda i: F.get("lines", i)).alias("near"))
+        F.col("page_id").alias("near_id"), plain.alias("near"))
     paired = silent.join(near, "page_id", "left").join(others, "near_id", "left")
     differenced = paired.select("page_id", "url", "marked", "lines", "plain", "near").mapInArrow(
         _differenced, "page_id long, url string, text string")

@@ -229,6 +229,12 @@ def test_lines_outside_the_article_are_compared(spark):
         "first title\nfirst story", "second title\nsecond story", "third"]
 
 
+def test_copies_do_not_delete_each_other(spark):
+    bare = "<div>Site name</div><div>{}</div>"
+    assert texts_of_pages(spark, [bare.format(x) for x in ("story", "story", "story", "other")]) == ["story"] * 3 + ["other"]
+    assert texts_of_pages(spark, [bare.format("story")] * 2) == ["Site name\nstory"] * 2
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
