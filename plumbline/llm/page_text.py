@@ -38,6 +38,9 @@ FURNITURE_WORDS = {
     "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Ids of furniture inside an article, where most ids are made from the titles of sections.
+FURNITURE_IDS = {"comments", "disqus"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements inside a line; all others begin a new one.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
@@ -50,7 +53,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMED = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
 
@@ -59,8 +62,19 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return not (tag == "header" and in_article)  # an article's own header holds its title
     if tag in ("body", "html", "article", "main") or not attributes:
         return False
-    names = " ".join(x for found in NAMED.findall(attributes) for x in found)
-    return bool(names) and not FURNITURE_WORDS.isdisjoint(WORD.findall(names.lower()))
+    for kind, *values in NAMED.findall(attributes):
+        is_id, value = kind.lower() == "id", "".join(values).lower()
+        if is_id and tag in HEADINGS:
+            continue
+        if not in_article:
+            found = not FURNITURE_WORDS.isdisjoint(WORD.findall(value))
+        elif is_id:
+            found = value in FURNITURE_IDS
+        else:  # a class or role counts if all its words do
+            found = any(words and FURNITURE_WORDS.issuperset(words) for words in map(WORD.findall, value.split()))
+        if found:
+            return True
+    return False
 
 
 def page_lines(page: str | None) -> tuple[list[tuple[int, str]], bool]:

@@ -235,6 +235,12 @@ def test_copies_do_not_delete_each_other(spark):
     assert texts_of_pages(spark, [bare.format("story")] * 2) == ["Site name\nstory"] * 2
 
 
+def test_sections_named_by_their_titles_stay(spark):
+    page = ("<article><section id='social-history'><p>one</p></section><h2 id='related-work'>two</h2>"
+            "<div class='search-algorithms'>three</div><div class='wide social-share'>share</div></article>")
+    assert texts_of_pages(spark, [page, "<h2 id='search'>four</h2>"]) == ["one\ntwo\nthree", "four"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
