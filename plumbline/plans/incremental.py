@@ -1,9 +1,10 @@
 """The customer dimension and the revenue mart, kept current as loads arrive.
 
 Every run compares the rows of each load day (the date of the load-time column)
-with those of the last run. New days and days that have grown are merged
+with those of the last run, by their number and a checksum. New days are merged
 together: only the keys or order dates they touch are computed again, from all
-data loaded so far. Each run that finds changes writes a new version and then
+data loaded so far. If a known day has changed or gone, everything is computed
+again, since its old rows may have counted for other keys and dates. Each run that finds changes writes a new version and then
 records it in a ledger; a stopped run leaves the last recorded version current,
 and a rerun without new rows changes nothing.
 """
@@ -15,25 +16,31 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.plans import models as M
 from plumbline.sources.storage import job_folder, list_names, touch
 from plumbline.sources.tables import read_table, table_path
 
-DAY_SCHEMA = "table_name string, load_day date, n long"
+DAY_SCHEMA = "table_name string, load_day date, n long, checksum decimal(30,0)"
+
+
+def row_hash(df: DataFrame) -> Column:
+    """Hash of a whole row; a hash of values alone passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
 def load_day_sizes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table and load day; rows without a load time are a day of their own."""
-    sizes = [df.groupBy(F.to_date("_ingested_at").alias("load_day")).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(name).alias("table_name"), "load_day", "n") for name, df in tables.items()]
+    """Rows per table and load day, and the sum of their hashes; rows without a load time are a day of their own."""
+    sizes = [df.groupBy(F.to_date("_ingested_at").alias("load_day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash(df).cast("decimal(20,0)")).alias("checksum"))
+             .select(F.lit(name).alias("table_name"), "load_day", "n", "checksum") for name, df in tables.items()]
     return reduce(DataFrame.unionByName, sizes)
 
 
 def changed_rows(df: DataFrame, changed: DataFrame, name: str) -> DataFrame:
-    """The rows of the load days that are new or have grown (days are bounded by the calendar)."""
+    """The rows of the load days in `changed` (days are bounded by the calendar)."""
     days = F.broadcast(changed.filter(F.col("table_name") == name).select(F.col("load_day").alias("__day")))
     return df.join(days, F.to_date(df["_ingested_at"]).eqNullSafe(F.col("__day")), "left_semi")
 
@@ -49,12 +56,11 @@ def maintain(spark: SparkSession, folder: str, schema: str, tables: dict[str, Da
     days = spark.read.schema(DAY_SCHEMA).parquet(at("days", version))
     current = spark.createDataFrame([], schema)
     if done:
-        current = spark.read.schema(schema).parquet(at("table", done[-1]))
-        before = spark.read.schema(DAY_SCHEMA).parquet(at("days", done[-1])).toDF("t", "d", "m")
-        same = (F.col("table_name") == F.col("t")) & F.col("load_day").eqNullSafe(F.col("d")) & (F.col("n") == F.col("m"))
-        days = days.join(before, same, "left_anti")
-        if days.isEmpty():
-            return current
+        before = spark.read.schema(DAY_SCHEMA).parquet(at("days", done[-1]))
+        if before.subtract(days).isEmpty():
+            current, days = spark.read.schema(schema).parquet(at("table", done[-1])), days.subtract(before)
+            if days.isEmpty():
+                return current
     merge(current, days).write.parquet(at("table", version))
     touch(spark, os.path.join(ledger, version))
     return spark.read.schema(schema).parquet(at("table", version))
@@ -79,7 +85,7 @@ def customer_versions(rows: DataFrame) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge the customers of new and grown load days into the dimension, by key."""
+    """Merge the customers of new load days into the dimension, by key."""
     folder = folder or job_folder(spark, "customer_dimension", table_path(data_dir, "raw_customers"))
     raw = read_table(spark, data_dir, "raw_customers")
 

@@ -205,6 +205,23 @@ def test_incremental_jobs_take_later_days_and_grown_days(spark, sf0001, tmp_path
         assert customers.count() == len(set(keys.drop_null().to_pylist()))
 
 
+def test_incremental_jobs_take_corrected_days(spark, sf0001, tmp_path):
+    """The same number of rows arrives again, with order dates and customer keys dealt to other rows."""
+    arrived, state = str(tmp_path), str(tmp_path / "state")
+    deliver(sf0001, arrived, dt.datetime(2026, 10, 12))
+    incremental.incremental_mart_revenue(spark, arrived, f"{state}/mart")
+    incremental.upsert_customers(spark, arrived, f"{state}/customers")
+    for name, column in (("raw_orders", "o_orderdate"), ("raw_customers", "c_custkey")):
+        rows = pq.read_table(table_path(arrived, name))
+        moved = rows[column].take(list(range(1, len(rows))) + [0])
+        pq.write_table(rows.set_column(rows.column_names.index(column), column, moved), table_path(arrived, name))
+    spark.catalog.clearCache()
+    mart = incremental.incremental_mart_revenue(spark, arrived, f"{state}/mart")
+    assert rows_of(mart) == rows_of(jobs.mart_revenue(spark, arrived))
+    customers = incremental.upsert_customers(spark, arrived, f"{state}/customers")
+    assert rows_of(customers) == rows_of(incremental.upsert_customers(spark, arrived, f"{state}/afresh"))
+
+
 WRITE_TWICE = """
 import sys
 from plumbline import jobs
