@@ -25,7 +25,6 @@ from plumbline.llm.words import Powers, range_hashes
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 2000
-LONGEST_PIECE = 8
 WORD_CHARS = 48
 CACHED_WORDS = 400_000
 LETTERS = regex.compile(r"\p{L}+")
@@ -71,19 +70,18 @@ class SegmentationModel:
         model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         self.langs = sorted(counts.lang.unique())
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-        usable = [i for i, p in enumerate(pieces) if len(p) <= LONGEST_PIECE
-                  and not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+        usable = [i for i in range(len(pieces)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         table = np.zeros((len(self.langs), len(pieces)))
         table[counts.lang.map({lang: k for k, lang in enumerate(self.langs)}), counts.piece] = counts.n
         table = table[:, usable] + 0.05
         table /= table.sum(1, keepdims=True)
         lengths = np.array([len(pieces[i]) for i in usable])
+        self.longest = int(lengths.max())
         keys = np.array([range_hashes(_codes(pieces[i]), np.array([0]), np.array([len(pieces[i])]), CHAR_POWERS)[0]
                          for i in usable])
         order = np.argsort(keys)
         self.keys = keys[order]
-        # The last column stands for "no such piece".
-        self.scaled = np.hstack([(table * self.SCALE**lengths)[:, order], np.zeros((len(self.langs), 1))]).T
+        self.scaled = np.ascontiguousarray((table * self.SCALE**lengths)[:, order].T)
         self.unseen = 1e-5 * self.SCALE
 
     def score_chunks(self, chunks: list[str]) -> np.ndarray:
@@ -105,15 +103,16 @@ class SegmentationModel:
         forward[0] = 1
         for end in range(1, size.max() + 1):
             n = int(np.searchsorted(-size, -end, "right"))  # words that reach this position
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, self.longest) + 1):
                 lo = start[:n] + end - length
                 key = self._windows(codes, length)[lo]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                at = np.where(self.keys[at] == key, at, len(self.keys))
-                p = self.scaled[at]
+                known = self.keys[at] == key
+                found = np.flatnonzero(known)
+                forward[end, found] += forward[end - length, found] * self.scaled[at[found]]
                 if length == 1:
-                    p = np.where((at == len(self.keys))[:, None], self.unseen, p)
-                forward[end, :n] += forward[end - length, :n] * p
+                    unseen = np.flatnonzero(~known)
+                    forward[end, unseen] += forward[end - 1, unseen] * self.unseen
         out = np.empty((len(words), len(self.langs)))
         out[marked] = np.log(forward[size, np.arange(len(words))]) - size[:, None] * np.log(self.SCALE)
         return out

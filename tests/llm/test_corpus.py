@@ -8,13 +8,15 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plumbline.llm import page_text
 from plumbline.llm.fingerprints import fingerprint_edits
-from plumbline.llm.language_id import identify_languages, train
+from plumbline.llm.language_id import SegmentationModel, identify_languages, train
 from plumbline.llm.mixing import mix_sources, rake
 from plumbline.llm.near_duplicates import near_duplicates
 from plumbline.llm.packing import pack_documents, packing_patterns
@@ -268,6 +270,14 @@ def test_languages_on_held_out_documents(spark):
     assert {r.lang_pred for r in identify_languages(odd, unlearned).collect()} == {"und"}
 
 
+def test_long_pieces_count_for_their_language():
+    vocabulary = tokenizer_file("piece_bpe_32k.model")
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    counts = pd.DataFrame({"lang": ["de", "en"], "piece": [pieces.piece_to_id(p) for p in ("▁der", "▁government")], "n": 1000})
+    german, english = SegmentationModel(counts, vocabulary).score(["government"])[0]
+    assert english > german + 5
+
+
 def test_toxicity_on_held_out_documents(spark, nothing):
     # Made-up insults with varying endings stand for toxic words.
     rng = random.Random(4)
