@@ -12,90 +12,18 @@ hold for that length.
 from __future__ import annotations
 
 import heapq
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from plumbline.llm.staging import numbered, staged
+from plumbline.llm.tokens import tokenized_pieces
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-CACHED_WORDS = 400_000
-BETWEEN = "<|endoftext|>"
-
-
-class WordEncoder:
-    """Token ids of whole texts, each distinct word encoded once while it is remembered.
-
-    For vocabularies whose tokens never span a space or a newline. Ids are kept
-    as little-endian 32-bit values, so a text's ids are its words' bytes joined.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.between = self.tokenizer.token_to_id(BETWEEN)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words in long strings, with a special token between words to tell them apart."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        odd = [w for w in new if "<|" in w or "|>" in w]
-        plain = [w for w in new if not ("<|" in w or "|>" in w)]
-        self.known.update(zip(odd, (ids.tobytes() for ids in self._ids(odd))))
-        groups = [plain[i : i + 1000] for i in range(0, len(plain), 1000)]
-        for group, ids in zip(groups, self._ids([BETWEEN.join(["", *g, ""]) for g in groups])):
-            cuts = np.flatnonzero(ids == self.between) * 4
-            data = ids.tobytes()
-            self.known.update((w, data[a + 4 : b]) for w, (a, b) in zip(group, pairwise(cuts.tolist())))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        for at in range(0, len(split), 500):
-            some = split[at : at + 500]
-            self.learn(set().union(*some))
-            yield from (b"".join(map(self.known.__getitem__, words)) for words in some)
-
-
-def tokenized_pieces(documents: DataFrame, definition: str, limit: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                     with_ids: bool = False) -> DataFrame:
-    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens and, if asked for, the ids."""
-    end = int(end_id).to_bytes(4, "little")
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                rows, ids = [], []
-                texts = [t or "" for t in batch.column(1).to_pylist()]
-                for doc_id, data in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
-                    data += end
-                    for lo in range(0, len(data), 4 * limit):
-                        piece = data[lo : lo + 4 * limit]
-                        rows.append((doc_id, lo // 4, len(piece) // 4, zlib.crc32(piece), len(data) // 4))
-                        if with_ids:
-                            ids.append(np.frombuffer(piece, "<i4"))
-                columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(
-                    columns + [pa.array(ids, pa.list_(pa.int32()))] * with_ids,
-                    [c.split()[0] for c in schema.split(", ")])
-
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(pieces, schema)
 
 
 def packing_patterns(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[tuple[int, tuple]]:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.llm.fewest_sequences import pack_into_fewest
 from plumbline.llm.fingerprints import fingerprint_edits
 from plumbline.llm.language_id import identify_languages, train
 from plumbline.llm.mixing import mix_sources, text_topic
@@ -94,3 +95,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its links to others at cosine 0.95 or more."""
     return similar_vectors(table(spark, folder, "embeddings"))
+
+
+def fewest_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of as few sequences of at most 2048 tokens as can be found."""
+    return pack_into_fewest(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
