@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.fewest_sequences import pack_into_fewest
 from plumbline.llm.fingerprints import fingerprint_edits
+from plumbline.llm.importance import resample
 from plumbline.llm.language_id import identify_languages, train
+from plumbline.llm.manifest import audit_copy
 from plumbline.llm.mixing import mix_sources, text_topic
 from plumbline.llm.near_duplicates import near_duplicates
 from plumbline.llm.packing import pack_documents
@@ -100,3 +102,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def fewest_packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of as few sequences of at most 2048 tokens as can be found."""
     return pack_into_fewest(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def audited_documents(documents: DataFrame) -> DataFrame:
+    """Every document's place in the manifest of all, and whether its `received_text` still belongs there."""
+    found = audit_copy(documents, ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id",
+                       {"text": "received_text"})
+    return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the twentieth drawn for it."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.sources.storage import shared_root
@@ -50,3 +50,25 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str) -> D
         .withColumn(name, F.col("_start") + F.row_number().over(inside) - 1)
         .select(*df.columns, name)
     )
+
+
+def ranked(df: DataFrame, groups: list[str], order: list[str | Column], name: str, size: str) -> DataFrame:
+    """Add `name`, each row's place in `order` within its group from 0, and `size`, the group's rows.
+
+    Rows are sorted in ranges over all tasks, so a group that holds most of them spreads over
+    many. Only the number of rows of each group in each range is summed up.
+    """
+    by = [*map(F.col, groups), *[F.col(o) if isinstance(o, str) else o for o in order]]
+    placed = staged(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()),
+                    "ranked")
+    part = F.shiftright("_at", 33)
+    counts = placed.groupBy(*groups, part.alias("_part")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_part"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_n").over(whole).alias(size))
+    same = part == F.col("_part")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return placed.join(starts, same).withColumn(name, F.col("_at") + F.col("_shift")).select(*df.columns, name, size)
