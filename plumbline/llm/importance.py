@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.staging import ranked
+from plumbline.llm.staging import ranked, staged
 from plumbline.llm.words import LOWER, SLAB_BYTES, text_bytes
 
 BUCKETS = 10_000
@@ -204,6 +204,6 @@ def resample(documents: DataFrame, target: DataFrame, share_percent: int = SHARE
     drawn_hash = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")).cast("binary"), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((drawn_hash.cast("double") + 0.5) / 4294967296.0)))
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("eligible", F.col("n_words") >= fewest_words)
-    placed = ranked(scored, ["eligible"], [F.desc("score"), "doc_id"], "place", "size")
+    placed = ranked(staged(scored, "scores"), ["eligible"], [F.desc("score"), "doc_id"], "place", "size")
     drawn = F.col("eligible") & (F.col("place") < F.expr(f"size * {share_percent} div 100"))
     return placed.select("doc_id", "n_features", "weight", "score", F.when(drawn, F.col("place") + 1).alias("rank"))

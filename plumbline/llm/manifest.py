@@ -118,7 +118,7 @@ def dataset_manifest(rows: DataFrame, fields: list[str], group: str, order: str,
     item = F.struct(*[F.col(c) for c in dict.fromkeys([order, group, *keep])])
     leaves = rows.select(F.col(group).cast("string").alias("tree"), F.col(order).alias("by"),
                          leaf(*map(F.col, fields)).alias("digest"), item.alias("item"))
-    tiers, subroots = _climb(ranked(leaves, ["tree"], ["by", "digest"], "rank", "size"))
+    tiers, subroots = _climb(ranked(staged(leaves, "leaves"), ["tree"], ["by", "digest"], "rank", "size"))
     groups = subroots.select(F.lit(None).cast("string").alias("tree"), "digest", F.struct("tree").alias("item"))
     group_tiers, top = _climb(ranked(groups, ["tree"], ["item.tree"], "rank", "size"))
     root = top.select("tree", F.expr(f"cast(array() as {PROOF})").alias("proof"), F.col("digest").alias("root"))

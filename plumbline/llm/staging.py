@@ -56,7 +56,8 @@ def ranked(df: DataFrame, groups: list[str], order: list[str | Column], name: st
     """Add `name`, each row's place in `order` within its group from 0, and `size`, the group's rows.
 
     Rows are sorted in ranges over all tasks, so a group that holds most of them spreads over
-    many. Only the number of rows of each group in each range is summed up.
+    many. Only the number of rows of each group in each range is summed up. `df` is read twice,
+    once to find the ranges; pass a staged table if it is costly.
     """
     by = [*map(F.col, groups), *[F.col(o) if isinstance(o, str) else o for o in order]]
     placed = staged(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id()),
