@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.exprs import DEFAULT_AS_OF
 from plumbline.operators import assertions as A
+from plumbline.operators import condense as CD
 from plumbline.operators import detect as D
 from plumbline.operators import faults as FT
+from plumbline.operators import history as H
 from plumbline.operators import learned as L
 from plumbline.operators import lineage as G
 from plumbline.operators import profile as P
@@ -373,7 +375,27 @@ def stale_upstream_impact(spark: SparkSession, data_dir: str, as_of: str = DEFAU
                                  F.min("distance").cast("int").alias("nearest_distance"))
 
 
+def rebuild_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables to load or build again after failed loads, in waves that respect the dependencies."""
+    return CD.rebuild_plan(_t(spark, data_dir, "load_log"), _edges(spark, data_dir))
+
+
+def root_cause_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table with a critical finding, the flagged tables upstream where the trouble began."""
+    return CD.root_causes(_t(spark, data_dir, "findings"), _edges(spark, data_dir))
+
+
 # --------------------------------------------------------------- roll-ups
+def finding_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated findings as incidents: when each opened and closed and how bad it became."""
+    return H.finding_incidents(_t(spark, data_dir, "findings"))
+
+
+def freshness_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and day, whether the table was fresh at each load and at the day's end."""
+    return H.freshness_sla(_t(spark, data_dir, "load_log"))
+
+
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.findings_summary(_t(spark, data_dir, "findings"))
 

@@ -17,12 +17,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.sources.storage import list_names, shared_root
-from plumbline.sources.tables import path_exists, read_table, schema_of, table_path
+from plumbline.sources.storage import list_names, shared_root, touch
+from plumbline.sources.tables import delivered_table, path_exists
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("raw", "staging", "marts")
+DROPPED = "-dropped"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -51,17 +52,41 @@ def write_table(df: DataFrame, layer: str, name: str) -> DataFrame:
     return _register(spark, layer, name, path)
 
 
-def find_table(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
-    """The last finished version of `layer.name`, also one of an earlier session."""
+def _last_version(spark: SparkSession, layer: str, name: str) -> str | None:
+    """The folder of the last finished version of `layer.name`, unless it was dropped since."""
     folder = os.path.join(warehouse_root(spark), f"{layer}.db", name)
     for version in reversed(list_names(spark, folder)):
+        if version.endswith(DROPPED):
+            return None
         if path_exists(spark, os.path.join(folder, version, "_SUCCESS")):
-            return _register(spark, layer, name, os.path.join(folder, version))
+            return os.path.join(folder, version)
     return None
 
 
+def find_table(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+    """The last finished version of `layer.name`, also one of an earlier session."""
+    path = _last_version(spark, layer, name)
+    return _register(spark, layer, name, path) if path else None
+
+
+def table_folder(spark: SparkSession, layer: str, name: str) -> str:
+    """Where the files of the last finished version of `layer.name` lie."""
+    path = _last_version(spark, layer, name)
+    if path is None:
+        raise FileNotFoundError(f"{layer}.{name}")
+    return path
+
+
+def refresh_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """`layer.name` with files that were added to its folder."""
+    return _register(spark, layer, name, table_folder(spark, layer, name))
+
+
 def drop_table(spark: SparkSession, layer: str, name: str) -> None:
+    """Drop `layer.name` for this and later sessions. A mark hides its files; they stay until their owner clears them."""
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    if _last_version(spark, layer, name):
+        touch(spark, os.path.join(warehouse_root(spark), f"{layer}.db", name, f"{time.time_ns():020d}{DROPPED}"))
 
 
 def load_raw_layer(spark: SparkSession, data_dir: str, tables) -> DataFrame:
@@ -75,14 +100,7 @@ def load_raw_layer(spark: SparkSession, data_dir: str, tables) -> DataFrame:
     rows = []
     for name in tables:
         try:
-            if not path_exists(spark, table_path(data_dir, name)):
-                raise FileNotFoundError(table_path(data_dir, name))
-            delivered = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
-            wrong = [f.name for f in schema_of(name) if delivered.get(f.name) != f.dataType.simpleString()]
-            if wrong:
-                raise ValueError(f"{name}: columns that are missing or of another type: {', '.join(wrong)}")
-            df = read_table(spark, data_dir, name)
-            df = df.toDF(*[c.lower() for c in df.columns])
+            df = delivered_table(spark, data_dir, name)
             written = write_table(df, "raw", name)
             n = written.count()
             rows.append((name, n, n > 0))

@@ -91,6 +91,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
 
 
+def delivered_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The delivered table with the declared columns, checked against the schema its files have.
+
+    Upper-case column names count as lower-case ones. Raises if the file is missing or a declared
+    column is missing or of another type.
+    """
+    path = table_path(data_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    delivered = {c.lower(): t for c, t in spark.read.parquet(path).dtypes}
+    wrong = [f.name for f in schema_of(name) if delivered.get(f.name.lower()) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{name}: columns that are missing or of another type: {', '.join(wrong)}")
+    return read_table(spark, data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, names=ALL_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
 
