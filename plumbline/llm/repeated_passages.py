@@ -83,20 +83,58 @@ def spans(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return row[a], a - first[row[a]], b - first[row[a]], range_hashes(words.hashes, start[a], end[b], SPAN_POWERS)
 
 
-SPANS = "doc_id long, first int, last int, span long, again boolean"
+FILTER_LOG = 27
+HELD = "doc_id long, span long"
+PLACED = "doc_id long, version long, run long, span long, again boolean"
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeats(row: np.ndarray, first: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Whether the same text has the span before."""
+    order = np.lexsort((first, span, row))
+    again = np.zeros(len(row), bool)
+    again[order[1:]] = (row[order[1:]] == row[order[:-1]]) & (span[order[1:]] == span[order[:-1]])
+    return again
+
+
+def _held_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct spans of each text."""
     for batch in batches:
         for words in words_of(batch.column(1)):
-            row, first, last, span = spans(words)
-            order = np.lexsort((first, span, row))
-            again = np.zeros(len(row), bool)
-            again[order[1:]] = (row[order[1:]] == row[order[:-1]]) & (span[order[1:]] == span[order[:-1]])
-            ids = batch.column(0).take(pa.array(row + words.rows[0]))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(span.view(np.int64)),
-                 pa.array(again)], ["doc_id", "first", "last", "span", "again"])
+            row, first, _, span = spans(words)
+            once = ~_repeats(row, first, span)
+            ids = batch.column(0).take(pa.array(row[once] + words.rows[0]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(span[once].view(np.int64))], ["doc_id", "span"])
+
+
+def _bits(shared: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds a bit of every span in `shared`, to leave out most others early."""
+    bit = F.col("span").bitwiseAND((1 << FILTER_LOG) - 1) + 1
+    parts = shared.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    whole = np.zeros(1 << FILTER_LOG >> 3, np.uint8)
+    for r in parts.toLocalIterator():
+        whole[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, np.uint8)
+    return whole
+
+
+def _places(documents: DataFrame, shared: DataFrame) -> DataFrame:
+    """Where texts repeat a span of their own or hold one that may be in `shared`."""
+    bits = documents.sparkSession.sparkContext.broadcast(_bits(shared))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(2)):
+                row, first, last, span = spans(words)
+                again = _repeats(row, first, span)
+                bit = (span & np.uint64((1 << FILTER_LOG) - 1)).astype(np.int64)
+                some = again | (bits.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                at = pa.array(row[some] + words.rows[0])
+                run = first[some].astype(np.int64) << 32 | last[some]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(run),
+                     pa.array(span[some].view(np.int64)), pa.array(again[some])],
+                    ["doc_id", "version", "run", "span", "again"])
+
+    return documents.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(places, PLACED)
 
 
 def _without(text: pa.Array, covered: list[list[int]]) -> list[str]:
@@ -123,24 +161,22 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Returns one row per input row with all its columns; texts without repeated
     passages are unchanged, and a text that others had before in full becomes
     empty. The first document is the one with the smallest doc_id; rows with
-    one doc_id count as one document. Rows whose doc_id or text is null are
-    returned as they are.
+    one doc_id count as one document, whose texts keep what they share. Rows whose
+    doc_id or text is null are returned as they are.
     """
     ids = F.col("doc_id").cast("long")
-    found = staged(
-        documents.where("doc_id is not null and text is not null").select(ids.alias("doc_id"), "text").mapInArrow(_spans, SPANS),
-        "spans")
-    # Few spans are shared. Writing them ends the exchange of all spans before the join begins another.
+    texts = documents.where("doc_id is not null and text is not null").select(ids.alias("doc_id"), "text")
     shared = staged(
-        found.where("not again").groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
+        texts.mapInArrow(_held_spans, HELD).groupBy("span").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"))
         .where("owner < other").select("span", "owner"),
         "shared-spans")
-    repeated = found.where("not again").join(shared, "span").where("doc_id > owner").select("doc_id", "first", "last")
-    run = F.shiftleft(F.col("first").cast("long"), 32) + F.col("last")
-    covered = repeated.union(found.where("again").select("doc_id", "first", "last")).groupBy("doc_id").agg(
-        F.collect_set(run).alias("_covered")).withColumnRenamed("doc_id", "_covered_id")
+    # Few spans are shared, so their places are found in a second reading instead of being carried through the first.
+    found = staged(_places(texts, shared), "places")
+    repeated = found.where("not again").join(shared, "span").where("doc_id > owner").select("doc_id", "version", "run")
+    covered = repeated.union(found.where("again").select("doc_id", "version", "run")).groupBy("doc_id", "version").agg(
+        F.collect_set("run").alias("_covered")).withColumnsRenamed({"doc_id": "_covered_id", "version": "_version"})
     names = documents.columns
-    joined = documents.join(covered, ids == F.col("_covered_id"), "left").select(
+    joined = documents.join(covered, (ids == F.col("_covered_id")) & (F.xxhash64("text") == F.col("_version")), "left").select(
         *[documents[c] for c in names], "_covered")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
