@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.sources.catalog import find_table, refresh_table, table_folder, write_table
-from plumbline.sources.load_days import load_days
+from plumbline.sources.load_days import load_days, of_days
 from plumbline.sources.storage import job_folder
 from plumbline.sources.tables import RAW_TABLES, delivered_table, table_path
 
@@ -25,13 +25,6 @@ ROWS_AT_ONCE = 500_000_000
 REPORT = "table_name string, load_date date, rows_appended long, rows_total long"
 
 
-def _of_days(df: DataFrame, days: list) -> DataFrame:
-    """The rows of these load days; None stands for rows without a load time."""
-    day = F.to_date("_ingested_at")
-    known = [d for d in days if d is not None]
-    return df.where(day.isin(known) | day.isNull() if None in days else day.isin(known))
-
-
 def _together(days: list[tuple], most: int) -> list[list]:
     """Neighbouring days (day, rows) in order, as many at once as hold at most `most` rows."""
     groups, held = [], most + 1
@@ -66,16 +59,16 @@ def append_loads(spark: SparkSession, data_dir: str, name: str, rows_at_once: in
     days = sorted(days.collect(), key=lambda r: (r.load_day is not None, r.load_day))
     grown = [r.load_day for r in days if r.held is not None]
     if grown:
-        more = _of_days(delivered, grown).exceptAll(_of_days(current, grown))
+        more = of_days(delivered, grown).exceptAll(of_days(current, grown))
         if any(r.came is None for r in days) or sum(r.came - r.held for r in days if r.held is not None) != more.count():
             log.warning("raw.%s holds rows that were not delivered and is written anew", name)
             return write_table(delivered, "raw", name)
     new = {r.load_day for r in days}.difference(grown)
     for some in _together([(r.load_day, r.came) for r in days], rows_at_once):
-        parts = [_of_days(delivered, [d for d in some if d in new])] if new.intersection(some) else []
+        parts = [of_days(delivered, [d for d in some if d in new])] if new.intersection(some) else []
         old = [d for d in some if d not in new]
         if old:
-            parts.append(_of_days(delivered, old).exceptAll(_of_days(current, old)))
+            parts.append(of_days(delivered, old).exceptAll(of_days(current, old)))
         reduce(DataFrame.unionByName, parts).write.mode("append").parquet(folder)
         current = refresh_table(spark, "raw", name)
     return current

@@ -36,18 +36,20 @@ def build_order(graph=MODEL_GRAPH) -> list[str]:
     return done
 
 
-def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_models(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build all models and report their rows; raw tables come from `tables` if given, else as delivered."""
+    raw = lambda name: tables[name] if tables else read_table(spark, data_dir, name)
     create_layers(spark)
     built: dict[str, DataFrame] = {}
     report = []
 
     def define(name: str) -> DataFrame:
         if name == "stg_orders":
-            return m.stage_orders(read_table(spark, data_dir, "raw_orders"))
+            return m.stage_orders(raw("raw_orders"))
         if name == "stg_lineitems":
-            return m.stage_lineitems(read_table(spark, data_dir, "raw_lineitems"))
+            return m.stage_lineitems(raw("raw_lineitems"))
         if name == "stg_customers":
-            return m.stage_customers(read_table(spark, data_dir, "raw_customers"))
+            return m.stage_customers(raw("raw_customers"))
         if name == "fct_orders":
             return m.order_fact(built["stg_orders"], built["stg_lineitems"], built["stg_customers"])
         if name == "mart_revenue":

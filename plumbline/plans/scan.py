@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from plumbline.sources.catalog import create_layers, write_table
 from plumbline.sources.tables import DATA_TABLES, RAW_TABLES, path_exists, read_table, read_tables, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 def join_row_count(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Rows of the inner equi-join, without building it.
 
@@ -124,11 +129,12 @@ def fault_status(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return allr.select("fault", "metric", "threshold", status.alias("status"))
 
 
-def validate_min_rows(spark: SparkSession, data_dir: str, tables=DATA_TABLES) -> DataFrame:
-    """Each expected table: exists, row count, minimum, passed."""
+def validate_min_rows(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Each expected table: exists, row count, minimum, passed. `tables` are those that exist, by default the delivered ones."""
     exp = read_table(spark, data_dir, "expectations")
-    present = [t for t in tables if path_exists(spark, table_path(data_dir, t))]
-    counts = union_all([row_count_frame(t, read_table(spark, data_dir, t)) for t in present]) if present else \
+    if tables is None:
+        tables = {t: read_table(spark, data_dir, t) for t in DATA_TABLES if path_exists(spark, table_path(data_dir, t))}
+    counts = union_all([row_count_frame(t, df) for t, df in tables.items()]) if tables else \
         spark.createDataFrame([], "table_name string, row_count long")
     j = exp.join(counts, F.lower(exp.table_name) == counts.table_name, "left")
     exists = counts.table_name.isNotNull()
@@ -145,23 +151,35 @@ SOURCE_TESTS = [
 ]
 
 
-def run_source_tests(spark: SparkSession, data_dir: str, tests=SOURCE_TESTS) -> DataFrame:
+TEST_RESULTS = "assertion string, table_name string, column_name string, failing_rows long, passed boolean"
+
+
+def run_source_tests(spark: SparkSession, data_dir: str, tests=SOURCE_TESTS,
+                     tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run declared not-null and unique tests; write them as a test-results table.
 
-    All tests are one union plan (one job); a test whose table cannot be read
-    reports a null count and fails without stopping the others.
+    All tests are one union plan (one job). If that fails, each test runs by itself, and one whose
+    table can't be read reports no count and fails without stopping the others.
     """
-    frames = []
-    for assertion, table, column in tests:
+
+    def results(some) -> DataFrame:
+        read = lambda table: tables[table] if tables else read_table(spark, data_dir, table)
+        check = {"not_null": A.not_null, "unique": A.unique}
+        return union_all([check[assertion](read(table), table, column) for assertion, table, column in some])
+
+    create_layers(spark)
+    try:
+        return write_table(results(tests), "marts", "source_test_results")
+    except Exception:
+        log.exception("the source tests run one by one")
+    rows = []
+    for test in tests:
         try:
-            df = read_table(spark, data_dir, table)
-            f = A.not_null(df, table, column) if assertion == "not_null" else A.unique(df, table, column)
-            frames.append(f)
+            rows += results([test]).collect()
         except Exception:  # an unreadable table fails its own test only
-            frames.append(spark.createDataFrame([(assertion, table, column, None, False)],
-                                                "assertion string, table_name string, column_name string, failing_rows long, passed boolean"))
-    create_layers(spark)
-    return write_table(union_all(frames), "marts", "source_test_results")
+            log.exception("%s %s.%s could not run", *test)
+            rows.append((*test, None, False))
+    return write_table(spark.createDataFrame(rows, TEST_RESULTS), "marts", "source_test_results")
 
 
 QUARANTINE_COLUMNS = ["o_orderkey", "o_custkey", "o_totalprice", "o_orderdate", "_ingested_at"]

@@ -66,6 +66,15 @@ def file_days(table: DataFrame, path: str, folder: str, day_column: str = "_inge
     return last_version(spark, folder, FILE_DAYS)
 
 
+def of_days(df: DataFrame, days: list, day_column: str = "_ingested_at") -> DataFrame:
+    """The rows of these load days; None stands for rows without a load time."""
+    known = sorted(d for d in days if d is not None)
+    at = F.col(day_column)
+    # The range lets the scan pass over files and row groups of other days.
+    within = F.to_date(at).isin(known) & (at >= F.lit(known[0])) & (at < F.date_add(F.lit(known[-1]), 1)) if known else F.lit(False)
+    return df.where(within | at.isNull() if None in days else within)
+
+
 def load_days(table: DataFrame, path: str, folder: str) -> DataFrame:
     """`load_day`, `n` and `checksum` of every load day; rows without a load time are a day of their own."""
     return file_days(table, path, folder).groupBy("load_day").agg(

@@ -7,8 +7,9 @@ import os
 import pytest
 
 from plumbline import jobs
-from plumbline.plans import incremental
+from plumbline.plans import incremental, restate
 from plumbline.streaming import jobs as stream_jobs
+from plumbline.streaming import volume_alerts
 
 from .compare import diff, duck_rows, sql_names, sql_text
 from .conftest import data_root
@@ -16,6 +17,8 @@ from .conftest import data_root
 RUNNERS = {**{n: getattr(jobs, n) for n in dir(jobs) if not n.startswith("_")},
            "upsert_customers": incremental.upsert_customers,
            "incremental_mart_revenue": incremental.incremental_mart_revenue,
+           "restated_revenue": restate.restated_revenue,
+           "stream_load_volume_alerts": volume_alerts.stream_load_volume_alerts,
            **{n: getattr(stream_jobs, n) for n in dir(stream_jobs) if n.startswith(("stream_", "incremental_"))}}
 
 FOLDERS = [f for f in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(), f))]
