@@ -387,6 +387,21 @@ def root_cause_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return CD.root_causes(_t(spark, data_dir, "findings"), _edges(spark, data_dir))
 
 
+def build_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a full rebuild takes at least, and which tables decide it."""
+    return CD.build_critical_path(_t(spark, data_dir, "load_log"), _edges(spark, data_dir))
+
+
+def triage_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All open incidents in the order in which to fix them."""
+    return CD.triage_queue(_t(spark, data_dir, "findings"), _edges(spark, data_dir))
+
+
+def lineage_edge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table pairs whose dependency is declared from one side only or in different ways."""
+    return CD.edge_conflicts(_edges(spark, data_dir))
+
+
 # --------------------------------------------------------------- roll-ups
 def finding_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated findings as incidents: when each opened and closed and how bad it became."""

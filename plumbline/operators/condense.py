@@ -1,16 +1,19 @@
-"""Plans over the lineage graph with its cycles condensed: rebuild order and root causes.
+"""Plans over the lineage graph: rebuild order, critical path, root causes, triage, conflicting edges.
 
-Tables that feed each other form a group; between groups the graph has no cycles. All
-searches here keep one row per table or group, never pairs of tables that reach each other.
+Tables that feed each other form a group; between groups the graph has no cycles. Waves and
+times are found with one row per group, never from pairs of tables that reach each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions.exprs import norm_name
-from plumbline.operators.lineage import clean_edges, reach, strong_groups
+from plumbline.functions.exprs import elapsed_seconds, norm_name
+from plumbline.operators.history import finding_incidents
+from plumbline.operators.lineage import clean_edges, reach, reach_counts, strong_groups
+from plumbline.operators.quantiles import exact_percentiles
+from plumbline.operators.schedule import critical_path, earliest_times
 from plumbline.sources.storage import ensure_checkpoint_dir
 
 
@@ -41,23 +44,6 @@ def condense(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups, between
 
 
-def waves(groups: DataFrame, between: DataFrame) -> DataFrame:
-    """`group_id` and `wave`: 1 for groups that none feeds, else one more than the highest that feeds it.
-
-    Each step takes the groups that no group left feeds; there are as many steps as waves.
-    """
-    left = groups.select("group_id").distinct().checkpoint()
-    found, wave = None, 0
-    while not left.isEmpty():
-        wave += 1
-        waiting = left.join(between.select(F.col("dst").alias("group_id")).distinct(), "group_id", "left_semi").checkpoint()
-        ready = left.join(waiting, "group_id", "left_anti").withColumn("wave", F.lit(wave)).checkpoint()
-        found = ready if found is None else found.unionByName(ready)
-        between = between.join(waiting.toDF("src"), "src", "left_semi").select("src", "dst").checkpoint()
-        left = waiting
-    return found if found is not None else left.withColumn("wave", F.lit(0))
-
-
 def broken_tables(load_log: DataFrame) -> DataFrame:
     """`node`: tables whose latest load, of those that ended, did not succeed."""
     ended = load_log.where("status != 'RUNNING'").select(norm_name("table_name").alias("node"), "started_at", "status")
@@ -73,7 +59,9 @@ def rebuild_plan(load_log: DataFrame, lineage_edges: DataFrame) -> DataFrame:
     listed = broken.union(reached(edges, broken)).distinct().checkpoint()
     inside = edges.join(listed.toDF("src"), "src", "left_semi").join(listed.toDF("dst"), "dst", "left_semi").select("src", "dst")
     groups, between = condense(inside, listed)
-    return groups.join(waves(groups, between), "group_id").join(broken.withColumn("_broken", F.lit(True)), "node", "left").select(
+    one_each = groups.select("group_id").distinct().withColumn("seconds", F.lit(1))
+    waves = earliest_times(one_each, between).select("group_id", F.col("ends").alias("wave"))
+    return groups.join(waves, "group_id").join(broken.withColumn("_broken", F.lit(True)), "node", "left").select(
         F.col("node").alias("table_name"), F.coalesce("_broken", F.lit(False)).alias("is_broken"), F.col("wave").cast("int").alias("wave"))
 
 
@@ -99,3 +87,58 @@ def root_causes(findings: DataFrame, lineage_edges: DataFrame) -> DataFrame:
     return ways.join(roots.withColumnRenamed("node", "source"), "source").select(
         F.col("node").alias("table_name"), F.col("source").alias("root_table"), F.col("distance").cast("int").alias("distance"),
         "root_findings", "root_first_raised")
+
+
+def build_critical_path(load_log: DataFrame, lineage_edges: DataFrame) -> DataFrame:
+    """When each table can be built at the earliest in a full rebuild, and how much slack it has.
+
+    A table takes the median time of its successful loads; tables on one cycle are built one after another.
+    """
+    ensure_checkpoint_dir(load_log.sparkSession)
+    edges = clean_edges(lineage_edges).checkpoint()
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    loads = load_log.where("status = 'SUCCESS' and finished_at is not null").dropDuplicates(["load_id"]).select(
+        norm_name("table_name").alias("node"), F.greatest(elapsed_seconds("started_at", "finished_at"), F.lit(0.0)).alias("took"))
+    usual = exact_percentiles(loads, "took", [0.5], ["node"]).select("node", F.floor(F.col("p_0") + 0.5).alias("seconds"))
+    groups, between = condense(edges, nodes)
+    timed = groups.join(usual, "node", "left").select("node", "group_id", F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds")).checkpoint()
+    times = critical_path(timed.groupBy("group_id").agg(F.sum("seconds").alias("seconds")), between)
+    return timed.join(times, "group_id").select(
+        F.col("node").alias("table_name"), "seconds", F.col("starts").alias("earliest_start"), F.col("ends").alias("earliest_finish"), "slack")
+
+
+def triage_queue(findings: DataFrame, lineage_edges: DataFrame) -> DataFrame:
+    """Open incidents in the order in which to fix them: by severity, then by the tables they can reach.
+
+    There is at most one open incident per check, so numbering them all takes one small task.
+    """
+    still_open = finding_incidents(findings).where("closed_at is null").drop("closed_at", "findings").checkpoint()
+    reached_by = reach_counts(lineage_edges, still_open.select(F.col("table_name").alias("node")).distinct())
+    queue = still_open.join(reached_by, F.col("table_name") == F.col("node"), "left").withColumn(
+        "reached_tables", F.coalesce("downstream_count", F.lit(0)).cast("long"))
+    # CRITICAL sorts before WARNING.
+    order = Window.orderBy("severity", F.desc("reached_tables"), F.desc_nulls_last("max_affected_rows"), "table_name", "check_type", "column_name")
+    return queue.select(F.row_number().over(order).cast("long").alias("position"), "table_name", "check_type", "column_name", "opened_at",
+                        "severity", "reached_tables", "max_affected_rows")
+
+
+def edge_conflicts(lineage_edges: DataFrame) -> DataFrame:
+    """Pairs of tables whose dependency only one side declares, or whose sides disagree on it."""
+    src, dst = norm_name("src"), norm_name("dst")
+    sides = lineage_edges.where("declared_by in ('upstream', 'downstream')").select(
+        F.least(src, dst).alias("table_a"), F.greatest(src, dst).alias("table_b"), (src <= dst).alias("forward"),
+        "declared_by", F.struct("src", "dst").alias("spelling"))
+    forward = lambda side, way: F.count_if((F.col("declared_by") == side) & (F.col("forward") == way)) > 0
+
+    def direction(side: str):
+        return F.when(forward(side, True) & forward(side, False), "BOTH").when(forward(side, True), "A_TO_B").when(
+            forward(side, False), "B_TO_A")
+
+    spelled = lambda side: F.array_sort(F.collect_set(F.when(F.col("declared_by") == side, F.col("spelling"))))
+    pairs = sides.groupBy("table_a", "table_b").agg(
+        direction("upstream").alias("upstream_direction"), direction("downstream").alias("downstream_direction"),
+        (spelled("upstream") != spelled("downstream")).alias("_spelled_apart"))
+    conflict = F.when(F.col("downstream_direction").isNull(), "UPSTREAM_ONLY").when(
+        F.col("upstream_direction").isNull(), "DOWNSTREAM_ONLY").when(
+        F.col("upstream_direction") != F.col("downstream_direction"), "DIRECTION").when(F.col("_spelled_apart"), "SPELLING")
+    return pairs.withColumn("conflict", conflict).where("conflict is not null").drop("_spelled_apart")

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from plumbline.operators.asof import nearest_value
-from plumbline.operators.condense import rebuild_plan, root_causes
+from plumbline.operators.condense import build_critical_path, rebuild_plan, root_causes
 from plumbline.operators.history import finding_incidents, freshness_sla
 from plumbline.sources.tables import SCHEMAS
 
@@ -117,3 +117,25 @@ def test_root_causes_are_the_first_flagged_tables(spark, seed):
     want = {(f, r): (reach.get(r, {r: 0})[f], 1, hours(flagged.index(r))) for r in roots for f in flagged if leads(r, f)}
     assert {(r.table_name, r.root_table): tuple(r)[2:] for r in found} == want
     assert {r.table_name for r in found} == set(flagged)
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_critical_path_is_the_longest_chain(spark, seed):
+    names, edges = random_graph(seed + 20)
+    reach, rng = closure(edges, names), random.Random(seed)
+    took = {t: rng.randint(0, 3) for t in names}
+    loads = [load(i, t, 5, 5 + took[t], "SUCCESS") for i, t in enumerate(names)] + [load(90, names[0], 5, 99, "FAILED")]
+    found = {r.table_name: tuple(r)[1:] for r in build_critical_path(
+        spark.createDataFrame(loads, SCHEMAS["load_log"]), spark.createDataFrame(edge_rows(edges), SCHEMAS["lineage_edges"])).collect()}
+    listed = {t for e in edges for t in e}
+    group = {t: frozenset(u for u in listed if t in reach[u] and u in reach[t]) for t in listed}
+
+    def chain(table: str, back: bool) -> int:
+        """The longest time of a chain that ends (or starts) with the table's group."""
+        near = [a if back else b for a, b in edges if (b if back else a) in group[table] and group[a] != group[b]]
+        return sum(took[t] for t in group[table]) + max([chain(t, back) for t in near], default=0)
+
+    total = max(chain(t, True) for t in listed)
+    own = lambda t: sum(took[u] for u in group[t])
+    assert found == {t: (took[t] * 3600, (chain(t, True) - own(t)) * 3600, chain(t, True) * 3600,
+                         (total - chain(t, True) - chain(t, False) + own(t)) * 3600) for t in listed}
