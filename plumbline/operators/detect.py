@@ -19,7 +19,11 @@ from plumbline.operators.quantiles import exact_percentiles
 
 def null_anomalies(tables: dict[str, DataFrame], warn: float = 5.0, critical: float = 20.0) -> DataFrame:
     """Columns whose rounded null share exceeds `warn` percent."""
-    counts = union_all([null_counts(n, df) for n, df in tables.items()])
+    return grade_nulls(union_all([null_counts(n, df) for n, df in tables.items()]), warn, critical)
+
+
+def grade_nulls(counts: DataFrame, warn: float = 5.0, critical: float = 20.0) -> DataFrame:
+    """The columns of a null count whose rounded share exceeds `warn` percent."""
     pct = F.coalesce(percent("null_count", "total_rows"), F.lit(0.0))
     graded = counts.withColumn("null_pct", pct).filter(F.col("null_pct") > warn)
     affected = F.bround(

@@ -34,10 +34,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([row_count_frame(n, df) for n, df in tables.items()])
 
 
-def null_counts(name: str, df: DataFrame) -> DataFrame:
-    """(table_name, column_name, total_rows, null_count), one pass over the table."""
+def null_counts(name: str, df: DataFrame, loaded_at: str | None = None) -> DataFrame:
+    """(table_name, column_name, total_rows, null_count), one pass over the table.
+
+    With `loaded_at` each row also has `last_loaded`, the table's latest load time.
+    """
     cols = df.columns
+    last = [F.max(loaded_at).alias("last_loaded")] if loaded_at else []
     wide = df.agg(
+        *last,
         F.count(F.lit(1)).alias("__total"),
         *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
     )
@@ -45,7 +50,7 @@ def null_counts(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col("__total").alias("total_rows"),
-                     F.col(f"n{i}").alias("null_count"))
+                     F.col(f"n{i}").alias("null_count"), *["last_loaded"] * len(last))
             for i, c in enumerate(cols)
         ])),
     )
@@ -65,6 +70,12 @@ def last_loaded(name: str, df: DataFrame, column: str) -> DataFrame:
         F.lit(name).alias("table_name"), F.lit(column).alias("loaded_at_column"), "last_loaded")
 
 
+def loaded_at_columns(tables: dict[str, DataFrame], expectations: DataFrame) -> dict[str, str]:
+    """The column of each expected table that tells when its rows were loaded."""
+    named = expectations.select("table_name", "loaded_at_column").where("loaded_at_column is not null").collect()
+    return {r["table_name"]: r["loaded_at_column"] for r in named if r["table_name"] in tables}
+
+
 def freshness(tables: dict[str, DataFrame], expectations: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Last load time and hour boundaries crossed to `as_of`, per expected table.
 
@@ -72,16 +83,11 @@ def freshness(tables: dict[str, DataFrame], expectations: DataFrame, as_of: str
     few and fixed, so they are read on the driver to choose which columns
     each table's aggregate reads.
     """
-    wanted = [
-        (r["table_name"], r["loaded_at_column"])
-        for r in expectations.select("table_name", "loaded_at_column")
-        .filter(F.col("loaded_at_column").isNotNull()).collect()
-        if r["table_name"] in tables
-    ]
+    wanted = loaded_at_columns(tables, expectations)
     if not wanted:
         spark = expectations.sparkSession
         return spark.createDataFrame([], "table_name string, loaded_at_column string, last_loaded timestamp_ntz, hours_stale long")
-    loaded = union_all([last_loaded(t, tables[t], c) for t, c in wanted])
+    loaded = union_all([last_loaded(t, tables[t], c) for t, c in wanted.items()])
     return loaded.withColumn("hours_stale", hours_crossed("last_loaded", as_of_literal(as_of)))
 
 

@@ -1,10 +1,11 @@
 """The customer dimension and the revenue mart, kept current as loads arrive.
 
 Every run compares the rows of each load day (the date of the load-time column)
-with those of the last run, by their number and a checksum. New days are merged
-together: only the keys or order dates they touch are computed again, from all
-data loaded so far. If a known day has changed or gone, everything is computed
-again, since its old rows may have counted for other keys and dates. Each run that finds changes writes a new version and then
+with those of the last run, by their number and a checksum; only files that are new
+are read for it. New days and days that have grown are merged: only the keys or
+order dates they touch are computed again, from all data loaded so far. If a known
+day has lost or changed rows, everything is computed again, since its old rows may
+have counted for other keys and dates. Each run that finds changes writes a new version and then
 records it in a ledger; a stopped run leaves the last recorded version current,
 and a rerun without new rows changes nothing.
 """
@@ -16,27 +17,20 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.plans import models as M
+from plumbline.sources.load_days import FILE, FILE_DAYS, file_days
 from plumbline.sources.storage import job_folder, list_names, touch
 from plumbline.sources.tables import read_table, table_path
 
-DAY_SCHEMA = "table_name string, load_day date, n long, checksum decimal(30,0)"
+DAYS = f"table_name string, {FILE_DAYS}"
 
 
-def row_hash(df: DataFrame) -> Column:
-    """Hash of a whole row; a hash of values alone passes over nulls, so their places are hashed too."""
-    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
-
-
-def load_day_sizes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table and load day, and the sum of their hashes; rows without a load time are a day of their own."""
-    sizes = [df.groupBy(F.to_date("_ingested_at").alias("load_day"))
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash(df).cast("decimal(20,0)")).alias("checksum"))
-             .select(F.lit(name).alias("table_name"), "load_day", "n", "checksum") for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, sizes)
+def by_day(files: DataFrame) -> DataFrame:
+    """Rows and checksum of each table's load days."""
+    return files.groupBy("table_name", "load_day").agg(F.sum("n").alias("n"), F.sum("checksum").cast("decimal(38,0)").alias("checksum"))
 
 
 def changed_rows(df: DataFrame, changed: DataFrame, name: str) -> DataFrame:
@@ -45,20 +39,29 @@ def changed_rows(df: DataFrame, changed: DataFrame, name: str) -> DataFrame:
     return df.join(days, F.to_date(df["_ingested_at"]).eqNullSafe(F.col("__day")), "left_semi")
 
 
-def maintain(spark: SparkSession, folder: str, schema: str, tables: dict[str, DataFrame],
+def only_grown(before: DataFrame, now: DataFrame) -> bool:
+    """Whether every known load day has all its earlier rows: it is unchanged, or only files were added to it."""
+    differ = by_day(before).subtract(by_day(now)).toDF("_table", "_day", "_n", "_checksum")
+    gone = before.join(now.select("table_name", *FILE).distinct(), ["table_name", *FILE], "left_anti")
+    return gone.join(differ, (gone.table_name == differ._table) & gone.load_day.eqNullSafe(differ._day), "left_semi").isEmpty()
+
+
+def maintain(spark: SparkSession, data_dir: str, folder: str, schema: str, tables: dict[str, DataFrame],
              merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """The table kept in `folder`, after `merge(current, changed days)` if any load day has changed."""
     ledger = os.path.join(folder, "ledger")
     done = list_names(spark, ledger)
     version = f"{len(done):012d}-{uuid.uuid4().hex[:8]}"
     at = lambda kind, of: os.path.join(folder, kind, of)
-    load_day_sizes(tables).coalesce(1).write.parquet(at("days", version))
-    days = spark.read.schema(DAY_SCHEMA).parquet(at("days", version))
-    current = spark.createDataFrame([], schema)
+    files = [file_days(df, table_path(data_dir, name), at("files", name)).select(F.lit(name).alias("table_name"), "*")
+             for name, df in tables.items()]
+    reduce(DataFrame.unionByName, files).write.parquet(at("days", version))
+    now = spark.read.schema(DAYS).parquet(at("days", version))
+    current, days = spark.createDataFrame([], schema), by_day(now)
     if done:
-        before = spark.read.schema(DAY_SCHEMA).parquet(at("days", done[-1]))
-        if before.subtract(days).isEmpty():
-            current, days = spark.read.schema(schema).parquet(at("table", done[-1])), days.subtract(before)
+        before = spark.read.schema(DAYS).parquet(at("days", done[-1]))
+        if only_grown(before, now):
+            current, days = spark.read.schema(schema).parquet(at("table", done[-1])), days.subtract(by_day(before))
             if days.isEmpty():
                 return current
     merge(current, days).write.parquet(at("table", version))
@@ -95,7 +98,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, folder: str | None = No
         kept = dimension.join(keys, dimension.customer_key == F.col("__key"), "left_anti")
         return kept.unionByName(fresh.select(*DIM_COLUMNS))
 
-    return maintain(spark, folder, DIM_SCHEMA, {"raw_customers": raw}, merge)
+    return maintain(spark, data_dir, folder, DIM_SCHEMA, {"raw_customers": raw}, merge)
 
 
 MART_COLUMNS = ["order_date", "order_year", "order_month", "market_segment", "order_status_label", "order_count",
@@ -144,4 +147,4 @@ def incremental_mart_revenue(spark: SparkSession, data_dir: str, folder: str | N
                          mart.order_date.eqNullSafe(F.col("__d")), "left_anti")
         return kept.unionByName(recompute_dates(*tables.values(), dates))
 
-    return maintain(spark, folder, MART_SCHEMA, tables, merge)
+    return maintain(spark, data_dir, folder, MART_SCHEMA, tables, merge)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.exprs import DEFAULT_AS_OF, as_of_literal, hours_crossed, percent, round_half_up
 from plumbline.operators import assertions as A
-from plumbline.operators.detect import grade_ratio, null_anomalies, row_ratio, staleness
-from plumbline.operators.profile import freshness, row_count_frame, union_all
+from plumbline.operators.detect import grade_nulls, row_ratio, staleness
+from plumbline.operators.profile import loaded_at_columns, null_counts, row_count_frame, union_all
 from plumbline.plans import models as m
 from plumbline.sources.catalog import create_layers, write_table
+from plumbline.sources.storage import ensure_checkpoint_dir
 from plumbline.sources.tables import DATA_TABLES, RAW_TABLES, path_exists, read_table, read_tables, table_path
 
 
@@ -65,17 +66,29 @@ SCAN_PAIRS = [("raw_orders", "fct_orders"), ("raw_lineitems", "fct_orders"), ("r
 
 
 def full_scan(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Null spikes and staleness of every data table, fanout or loss of declared pairs."""
+    """Null spikes and staleness of every data table, fanout or loss of declared pairs.
+
+    One aggregate per table gives its rows, nulls and latest load; all three kinds of findings are
+    graded from that summary of one row per column, which is checkpointed.
+    """
+    ensure_checkpoint_dir(spark)
     tables = read_tables(spark, data_dir, DATA_TABLES)
-    expectations = read_table(spark, data_dir, "expectations")
-    nulls = null_anomalies(tables).select(
+    loaded_at = loaded_at_columns(tables, read_table(spark, data_dir, "expectations"))
+    never = F.lit(None).cast("timestamp_ntz").alias("last_loaded")
+    summary = union_all([null_counts(n, df, loaded_at[n]) if n in loaded_at else null_counts(n, df).select("*", never)
+                         for n, df in tables.items()]).checkpoint()
+    nulls = grade_nulls(summary).select(
         F.lit("NULL_SPIKE").alias("type"), "table_name", "column_name", F.lit("null_pct").alias("metric"),
         F.col("null_pct").alias("value"), "severity", "affected_rows")
-    stale = staleness(freshness(tables, expectations, as_of)).select(
+    per_table = summary.groupBy("table_name").agg(F.max("total_rows").alias("row_count"), F.max("last_loaded").alias("last_loaded"))
+    fresh = per_table.where(F.col("table_name").isin(list(loaded_at))).withColumn(
+        "hours_stale", hours_crossed("last_loaded", as_of_literal(as_of)))
+    stale = staleness(fresh).select(
         F.lit("STALE").alias("type"), "table_name", F.lit(None).cast("string").alias("column_name"),
         F.lit("hours_stale").alias("metric"), F.col("hours_stale").cast("double").alias("value"), "severity",
         F.lit(None).cast("long").alias("affected_rows"))
-    counts = model_row_counts(spark, data_dir, {t for pair in SCAN_PAIRS for t in pair})
+    derived = {t for pair in SCAN_PAIRS for t in pair}.difference(tables)
+    counts = per_table.select("table_name", "row_count").union(model_row_counts(spark, data_dir, derived))
     ratios = row_ratio(SCAN_PAIRS, counts).select(
         F.lit("ROW_RATIO").alias("type"), F.concat_ws("->", "source_table", "derived_table").alias("table_name"),
         F.lit(None).cast("string").alias("column_name"), F.lit("ratio").alias("metric"),

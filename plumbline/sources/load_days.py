@@ -26,6 +26,12 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
+def plain_path(path: str) -> Column:
+    """A file's path without its file system, and decoded, since Spark writes it in more than one way."""
+    bare = F.regexp_replace(path, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.coalesce(F.try_url_decode(F.replace(bare, F.lit("+"), F.lit("%2B"))), bare)
+
+
 def write_version(df: DataFrame, folder: str) -> None:
     """Keep `df` as the newest version in `folder`; a stopped write leaves the one before."""
     df.write.parquet(os.path.join(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
@@ -58,9 +64,8 @@ def file_days(table: DataFrame, path: str, folder: str, day_column: str = "_inge
         counted = rows.select(F.col("_metadata.file_path").alias("_file"), F.to_date(day_column).alias("load_day"),
                               row_hash(rows).cast("decimal(20,0)").alias("_hash"))
         counted = counted.groupBy("_file", "load_day").agg(F.count(F.lit(1)).alias("n"), F.sum("_hash").alias("checksum"))
-        name = lambda c: F.element_at(F.split(c, "/"), -1)
-        listed = files.where(F.col("path").isin(new)).select("*", name("path").alias("_name"))
-        found = found.unionByName(counted.join(listed, name("_file") == F.col("_name")).select(
+        listed = files.where(F.col("path").isin(new)).select("*", plain_path("path").alias("_plain"))
+        found = found.unionByName(counted.join(listed, plain_path("_file") == F.col("_plain")).select(
             *FILE, "load_day", "n", F.col("checksum").cast("decimal(38,0)").alias("checksum")))
     write_version(found, folder)
     return last_version(spark, folder, FILE_DAYS)

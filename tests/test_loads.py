@@ -69,7 +69,7 @@ def test_a_dropped_table_stays_dropped(spark):
     assert find_table(spark, "staging", "passing").count() == 2
 
 
-def test_load_days_read_only_new_files(spark, delivery, tmp_path, monkeypatch):
+def test_load_days_read_only_new_files(spark, delivery, tmp_path):
     folder = delivery("raw_suppliers", "s_suppkey % 3 = 0")
     table, path, kept = read_table(spark, folder, "raw_suppliers"), f"{folder}/raw_suppliers.parquet", str(tmp_path / "kept")
     load_days(table, path, kept).collect()
@@ -81,6 +81,17 @@ def test_load_days_read_only_new_files(spark, delivery, tmp_path, monkeypatch):
     assert sorted(load_days(table, path, kept).collect()) == sorted(load_days(table, path, str(tmp_path / "anew")).collect())
 
 
+def test_load_days_tell_files_of_one_name_apart(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "raw_suppliers")
+    for part in (0, 1):
+        rows.where(f"s_suppkey % 2 = {part}").coalesce(1).write.parquet(str(tmp_path / "written" / str(part)))
+        (tmp_path / "a +b%" / f"part={part}").mkdir(parents=True)
+        written = next((tmp_path / "written" / str(part)).glob("*.parquet"))
+        (tmp_path / "a +b%" / f"part={part}" / "rows.parquet").write_bytes(written.read_bytes())
+    found = load_days(rows, str(tmp_path / "a +b%"), str(tmp_path / "kept")).collect()
+    assert sum(r.n for r in found) == rows.count()
+
+
 def test_a_growing_profile_equals_one_from_scratch(spark, delivery, tmp_path):
     folder = delivery("raw_customers", EARLY)
     kept = lambda name: {(r.column_name, r.load_date): r for r in
