@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.staging import staged
 
-FOLDERS = 4
 ARTICLE, PLAIN = 0, 1
 
 #: Elements whose content is never text.
@@ -196,8 +195,8 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*([^?#]*)", 1)
     parts = F.split(F.regexp_replace(path, "[^/]*$", ""), "/")
-    folders = F.transform(F.sequence(F.lit(0), F.lit(FOLDERS)),
-                          lambda depth: F.concat_ws("/", host, F.lit(depth), F.slice(parts, F.lit(1), depth + 1)))
+    folders = F.transform(F.sequence(F.lit(0), F.greatest(F.size(parts) - 2, F.lit(0))),
+                          lambda depth: F.xxhash64(host, depth, F.slice(parts, F.lit(1), depth + 1)))
     places = pages.where("url is not null and page_id is not null").select(
         "page_id", "look", F.posexplode(folders).alias("depth", "folder"))
     first = places.groupBy("folder").agg(F.min("page_id").alias("first"), F.min_by("look", "page_id").alias("first_look"))

@@ -328,3 +328,11 @@ def test_mixing_draws_existing_rows(documents, nothing):
     assert drawn.drop("chance").exceptAll(documents).count() == 0
     assert drawn.where("chance <= 0 or chance > 1").count() == 0 < drawn.count()
     assert mix_sources(nothing).count() == 0
+
+
+def test_the_nearest_page_shares_the_deepest_folder(spark):
+    deep = "http://h.org/" + "/".join("abcdefgh")
+    urls = ["http://h.org/x.html", "http://h.org/a/b/c/d/y.html", f"{deep}/1.html", f"{deep}/2.html", "http://h.org", "http://other.org/a/"]
+    pages = spark.createDataFrame([(i, url, i) for i, url in enumerate(urls)], "page_id long, url string, look long")
+    near = {r.page_id: r.near_id for r in page_text.nearest_pages(pages).collect()}
+    assert near == {0: 1, 1: 2, 2: 3, 3: 2, 4: 0}
