@@ -21,24 +21,32 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.words import Powers, range_hashes
+from plumbline.llm.words import Powers, mix
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 2000
-WORD_CHARS = 48
 CACHED_WORDS = 400_000
+# Words are scored together up to these sums of characters, and of words times languages.
+BATCH_CHARS = 500_000
+BATCH_CELLS = 80_000
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
 CHAR_POWERS = Powers(np.uint64(0xA24BAED4963EE407))
 
 
-def letter_runs(chunk: str) -> list[str]:
-    """Runs of letters, the overlong ones in parts of WORD_CHARS characters."""
-    return [w[i : i + WORD_CHARS] for w in LETTERS.findall(chunk) for i in range(0, len(w), WORD_CHARS)]
+class Characters:
+    """Strings joined into one, with a hash of any run of characters inside them."""
 
+    def __init__(self, strings: list[str]):
+        codes = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+        self.size = np.array([*map(len, strings)])
+        self.start = np.cumsum(self.size) - self.size
+        up, self.down = CHAR_POWERS.upto(len(codes) + 1)
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * up[: len(codes)], out=self.sums[1:])
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    def hashes(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return mix((self.sums[start + length] - self.sums[start]) * self.down[start] + length.astype(np.uint64))
 
 
 def piece_counts(labelled: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -50,7 +58,7 @@ def piece_counts(labelled: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in batches:
             found: dict[str, Counter] = {}
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = letter_runs(text.lower())
+                words = LETTERS.findall(text.lower())
                 found.setdefault(lang, Counter()).update(chain.from_iterable(model.encode(words)))
             rows = [(lang, piece, n) for lang, pieces in found.items() for piece, n in pieces.items()]
             yield pa.RecordBatch.from_pydict({
@@ -75,57 +83,62 @@ class SegmentationModel:
         table[counts.lang.map({lang: k for k, lang in enumerate(self.langs)}), counts.piece] = counts.n
         table = table[:, usable] + 0.05
         table /= table.sum(1, keepdims=True)
-        lengths = np.array([len(pieces[i]) for i in usable])
-        self.longest = int(lengths.max())
-        keys = np.array([range_hashes(_codes(pieces[i]), np.array([0]), np.array([len(pieces[i])]), CHAR_POWERS)[0]
-                         for i in usable])
+        runs = Characters([pieces[i] for i in usable])
+        self.longest = int(runs.size.max())
+        keys = runs.hashes(runs.start, runs.size)
         order = np.argsort(keys)
         self.keys = keys[order]
-        self.scaled = np.ascontiguousarray((table * self.SCALE**lengths)[:, order].T)
-        self.unseen = 1e-5 * self.SCALE
+        # One row per piece, and a last one for characters that are no piece.
+        self.scaled = np.vstack([(table * self.SCALE**runs.size)[:, order].T, np.full(len(self.langs), 1e-5 * self.SCALE)])
 
     def score_chunks(self, chunks: list[str]) -> np.ndarray:
         """Log-probability of each chunk's letters (rows) in each language (columns); 0 without letters."""
-        runs = [letter_runs(c) for c in chunks]
+        runs = [LETTERS.findall(c) for c in chunks]
         words, of = list(chain.from_iterable(runs)), np.repeat(np.arange(len(chunks)), [len(r) for r in runs])
         total = np.zeros((len(chunks), len(self.langs)))
-        for i in range(0, len(words), 20_000):
-            np.add.at(total, of[i : i + 20_000], self.score(words[i : i + 20_000]))
+        chars = np.cumsum([0, *map(len, words)])
+        i = 0
+        while i < len(words):
+            fit = int(np.searchsorted(chars, chars[i] + BATCH_CHARS, "right")) - 1
+            to = max(i + 1, min(fit, i + BATCH_CELLS // max(1, len(self.langs))))
+            np.add.at(total, of[i:to], self.score(words[i:to]))
+            i = to
         return total
 
     def score(self, words: list[str]) -> np.ndarray:
-        """Log-probability of each word (rows) in each language (columns), summed over all segmentations."""
-        marked = sorted(range(len(words)), key=lambda i: -len(words[i]))
-        codes = _codes("".join(WORD_START + words[i] for i in marked))
-        size = np.array([len(words[i]) + 1 for i in marked])
-        start = np.cumsum(size) - size
-        forward = np.zeros((size.max() + 1, len(words), len(self.langs)))
+        """Log-probability of each word (rows) in each language (columns), summed over all segmentations.
+
+        Only the last positions that a piece can reach back to are kept, and scaled anew as they
+        go, so words may be of any length.
+        """
+        order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+        chars = Characters([WORD_START + words[i] for i in order])
+        kept = self.longest + 1
+        forward = np.zeros((kept, len(words), len(self.langs)))
         forward[0] = 1
-        for end in range(1, size.max() + 1):
-            n = int(np.searchsorted(-size, -end, "right"))  # words that reach this position
-            for length in range(1, min(end, self.longest) + 1):
-                lo = start[:n] + end - length
-                key = self._windows(codes, length)[lo]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                known = self.keys[at] == key
-                found = np.flatnonzero(known)
-                forward[end, found] += forward[end - length, found] * self.scaled[at[found]]
-                if length == 1:
-                    unseen = np.flatnonzero(~known)
-                    forward[end, unseen] += forward[end - 1, unseen] * self.unseen
-        out = np.empty((len(words), len(self.langs)))
-        out[marked] = np.log(forward[size, np.arange(len(words))]) - size[:, None] * np.log(self.SCALE)
+        taken_out = np.zeros(forward.shape[1:])
+        out = np.empty(forward.shape[1:])
+        n = len(words)  # words that reach the position at hand
+        for end in range(1, chars.size[0] + 1):
+            length = np.arange(1, min(end, self.longest) + 1)
+            key = chars.hashes(chars.start[:n, None] + end - length, length)
+            piece = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[piece] == key
+            piece[~known[:, 0], 0] = len(self.keys)
+            known[:, 0] = True
+            word, i = np.nonzero(known)
+            ways = forward[(end - length[i]) % kept, word] * self.scaled[piece[word, i]]
+            here = np.add.reduceat(ways, np.searchsorted(word, np.arange(n)))
+            forward[end % kept, :n] = here
+            longer = int(np.searchsorted(-chars.size, -end, "left"))
+            out[order[longer:n]] = np.log(here[longer:]) + taken_out[longer:n] - end * np.log(self.SCALE)
+            n = longer
+            if end % kept == 0:
+                most = forward[:, :n].max(0)
+                forward[:, :n] /= most
+                taken_out[:n] += np.log(most)
         return out
 
-    def _windows(self, codes: np.ndarray, length: int) -> np.ndarray:
-        """Hash of every run of `length` characters, remembered for the words at hand."""
-        if getattr(self, "_of", None) is not codes:
-            self._of, self._hashes = codes, {}
-        if length not in self._hashes:
-            starts = np.arange(len(codes) - length + 1)
-            self._hashes[length] = range_hashes(codes, starts, starts + length, CHAR_POWERS)
-        return self._hashes[length]
-
 
 def train(labelled: DataFrame, vocabulary: bytes, sample: int = SAMPLE_DOCUMENTS) -> SegmentationModel:
     """Fit on about `sample` documents per language (all, where there are fewer), chosen by their text's hash."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -278,6 +280,33 @@ def test_long_pieces_count_for_their_language():
     assert english > german + 5
 
 
+def test_words_of_any_length_are_summed_over_all_segmentations():
+    vocabulary = tokenizer_file("piece_bpe_32k.model")
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
+    rng = random.Random(2)
+    counts = pd.DataFrame([(lang, i, rng.randint(1, 500)) for lang in ("de", "en") for i in range(300, 9000)], columns=["lang", "piece", "n"])
+    model = SegmentationModel(counts, vocabulary)
+    usable = {pieces.id_to_piece(i): i for i in range(pieces.get_piece_size())
+              if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i))}
+    seen = {lang: dict(zip(rows.piece, rows.n)) for lang, rows in counts.groupby("lang")}
+    total = {lang: sum(n.values()) + 0.05 * len(usable) for lang, n in seen.items()}
+
+    def plain(word: str, lang: str) -> float:
+        """The same sum with exact fractions, one position after the other."""
+        word, ways = "▁" + word, [Fraction(1)]
+        for end in range(1, len(word) + 1):
+            parts = [(i, usable[word[i:end]]) for i in range(end) if word[i:end] in usable]
+            ways.append(sum((ways[i] * Fraction((seen[lang].get(p, 0) + 0.05) / total[lang]) for i, p in parts), Fraction(0)))
+            if word[end - 1] not in usable:
+                ways[end] += ways[end - 1] * Fraction(1e-5)
+        return math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+
+    words = ["government", "a", "淼" * 3, "".join(rng.choice("abcdenrstи淼") for _ in range(200)), "donaudampfschifffahrt" * 9]
+    for word, found in zip(words, model.score(words)):
+        assert found == pytest.approx([plain(word, lang) for lang in model.langs], rel=1e-9)
+    assert model.score_chunks(["x1" + "ab" * 9000])[0] == pytest.approx(model.score(["x", "ab" * 9000]).sum(0))
+
+
 def test_toxicity_on_held_out_documents(spark, nothing):
     # Made-up insults with varying endings stand for toxic words.
     rng = random.Random(4)
