@@ -21,7 +21,9 @@ from plumbline.operators import history as H
 from plumbline.operators import learned as L
 from plumbline.operators import lineage as G
 from plumbline.operators import profile as P
+from plumbline.operators import reconcile as RC
 from plumbline.operators import rollups as R
+from plumbline.operators import versions as V
 from plumbline.operators.dedupe import latest_per_key
 from plumbline.operators.heavy_keys import heavy_keys
 from plumbline.plans import models as M
@@ -55,6 +57,11 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(li.filter(F.col("l_orderkey").isNotNull()), ["l_orderkey", "l_linenumber"], "_ingested_at")
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer with its period of validity and the orders that came in under it."""
+    return V.customer_history(_t(spark, data_dir, "raw_customers"), _t(spark, data_dir, "raw_orders"))
+
+
 # ------------------------------------------------------- catalog, inventory
 def load_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.load_raw_layer(spark, data_dir, DATA_TABLES)
@@ -151,6 +158,12 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.duplicate_reports(read_tables(spark, data_dir, DATA_TABLES))
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and load day, whether all rows of the source files arrived, and the files to load again."""
+    return RC.reconcile_loads(_t(spark, data_dir, "load_files"), _t(spark, data_dir, "load_log"),
+                              read_tables(spark, data_dir, RAW_TABLES))
+
+
 # ------------------------------------------------------------- detectors
 def null_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.null_anomalies(read_tables(spark, data_dir, DATA_TABLES))

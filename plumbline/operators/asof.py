@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumbline.functions.exprs import epoch_micros
 
-def nearest_value(rows: DataFrame, keys: list[str], at: str, value: str, name: str, later: bool = False) -> DataFrame:
+
+def nearest_value(rows: DataFrame, keys: list[str], at: str, value: str, name: str, later: bool = False,
+                  strictly: bool = False) -> DataFrame:
     """Add `name`: the greatest `value` of rows with the same `keys` at or before the row's time `at`.
 
-    With `later` it is the smallest `value` at or after it. Nulls in `value` are passed over;
+    With `later` it is the smallest `value` at or after it. With `strictly` rows of the same time don't
+    count. Nulls in `value` are passed over;
     null keys are equal to each other; rows without a time get null.
     """
     best, closer, order = (F.min, F.least, F.desc) if later else (F.max, F.greatest, F.asc)
-    day = rows.withColumn("_day", F.to_date(at))
-    inside = Window.partitionBy(*keys, "_day").orderBy(order(at)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    day = rows.withColumn("_day", F.to_date(at)).withColumn("_micros", epoch_micros(at))
+    inside = Window.partitionBy(*keys, "_day").orderBy(order("_micros")).rangeBetween(Window.unboundedPreceding, -1 if strictly else Window.currentRow)
     days = day.where(F.col(value).isNotNull() | F.col(at).isNotNull()).groupBy(*keys, "_day").agg(best(value).alias("_of_day"))
     before = Window.partitionBy(*keys).orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_day").alias("_d"),

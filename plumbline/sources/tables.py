@@ -56,6 +56,9 @@ SCHEMAS: dict[str, str] = {
         "table_name STRING, layer STRING, min_rows BIGINT, loaded_at_column STRING, "
         "warn_after_hours INT, error_after_hours INT"
     ),
+    "load_files": (
+        "file_id BIGINT, load_id BIGINT, raw_table STRING, load_day TIMESTAMP_NTZ, file_path STRING, row_count BIGINT"
+    ),
 }
 
 # The raw layer: order-analytics loads.

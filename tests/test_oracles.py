@@ -7,7 +7,7 @@ import os
 import pytest
 
 from plumbline import jobs
-from plumbline.plans import incremental, restate
+from plumbline.plans import incremental, repair, restate
 from plumbline.streaming import jobs as stream_jobs
 from plumbline.streaming import volume_alerts
 
@@ -18,6 +18,7 @@ RUNNERS = {**{n: getattr(jobs, n) for n in dir(jobs) if not n.startswith("_")},
            "upsert_customers": incremental.upsert_customers,
            "incremental_mart_revenue": incremental.incremental_mart_revenue,
            "restated_revenue": restate.restated_revenue,
+           "repair_raw_layer": repair.repair_raw_layer,
            "stream_load_volume_alerts": volume_alerts.stream_load_volume_alerts,
            **{n: getattr(stream_jobs, n) for n in dir(stream_jobs) if n.startswith(("stream_", "incremental_"))}}
 
