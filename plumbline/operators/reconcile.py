@@ -12,15 +12,11 @@ from plumbline.sources.load_days import row_hash
 def distinct_rows_by_day(table: DataFrame, loaded_at: str = "_ingested_at") -> DataFrame:
     """Columns load_date and arrived_rows: distinct rows over all columns, null equal to null.
 
-    Rows are told apart by their hash. Only rows that share one with another row of the same
-    day, mostly repeated rows, are shuffled whole and compared in full.
+    Rows are told apart by 128 bits of hashes, so the shuffle moves those instead of whole rows.
+    Two different rows among a trillion share them with a chance of about 1e-15.
     """
-    hashed = table.select("*", F.to_date(loaded_at).alias("load_date"), row_hash(table).alias("_hash"))
-    found = hashed.groupBy("load_date", "_hash").agg(F.count(F.lit(1)).alias("_n"))
-    shared = found.where("_n > 1").select(F.col("load_date").alias("_day"), F.col("_hash").alias("_shared"))
-    compared = hashed.join(shared, (F.col("_hash") == F.col("_shared")) & F.col("load_date").eqNullSafe(F.col("_day")), "left_semi")
-    rows = found.where("_n = 1").select("load_date").union(compared.distinct().select("load_date"))
-    return rows.groupBy("load_date").agg(F.count(F.lit(1)).alias("arrived_rows"))
+    hashes = table.select(F.to_date(loaded_at).alias("load_date"), row_hash(table).alias("_a"), row_hash(table, F.lit(1)).alias("_b"))
+    return hashes.distinct().groupBy("load_date").agg(F.count(F.lit(1)).alias("arrived_rows"))
 
 
 def reconcile_loads(files: DataFrame, load_log: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

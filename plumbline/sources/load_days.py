@@ -21,9 +21,12 @@ FILE = ["path", "length", "modified"]
 FILE_DAYS = "path string, length long, modified timestamp, load_day date, n long, checksum decimal(38,0)"
 
 
-def row_hash(df: DataFrame) -> Column:
-    """Hash of a whole row; a hash of values alone passes over nulls, so their places are hashed too."""
-    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+def row_hash(df: DataFrame, *first: Column) -> Column:
+    """Hash of a whole row; a hash of values alone passes over nulls, so their places are hashed too.
+
+    Values hashed `first` give another hash of the same row, independent of the one without them.
+    """
+    return F.xxhash64(*first, *df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
 def plain_path(path: str) -> Column:
