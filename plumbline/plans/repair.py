@@ -50,9 +50,13 @@ def repaired_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
                          F.col("o_totalprice").isNotNull().alias("had_price"))
 
 
-def _by_day(fault: str, rows: DataFrame, received: Column, damaged: Column, remaining: Column) -> DataFrame:
-    return rows.groupBy(F.lit(fault).alias("fault"), F.to_date("_ingested_at").alias("load_day")).agg(
-        received.cast("long").alias("received"), damaged.cast("long").alias("damaged"), remaining.cast("long").alias("remaining"))
+def _by_day(rows: DataFrame, **faults: tuple[Column, Column, Column]) -> DataFrame:
+    """Per fault and load day the rows received, damaged and remaining; one aggregate for all faults."""
+    names = ("received", "damaged", "remaining")
+    days = rows.groupBy(F.to_date("_ingested_at").alias("load_day")).agg(
+        *[c.cast("long").alias(f"{fault}_{name}") for fault, counts in faults.items() for name, c in zip(names, counts)])
+    return days.select("load_day", F.inline(F.array(*[
+        F.struct(F.lit(fault).alias("fault"), *[F.col(f"{fault}_{name}").alias(name) for name in names]) for fault in faults])))
 
 
 def repair_report(lines: DataFrame, fixed_orders: DataFrame, fixed_lines: DataFrame) -> DataFrame:
@@ -63,13 +67,13 @@ def repair_report(lines: DataFrame, fixed_orders: DataFrame, fixed_lines: DataFr
     n = F.count(F.lit(1))
     # Grouping leaves one row each, so no repeated row remains.
     none = F.lit(0)
-    delivered = _by_day("REPEATED_LINES", lines, n, n, none)
-    kept = _by_day("REPEATED_LINES", fixed_lines, none, -n, none)
-    unpriced = F.col("o_totalprice").isNull()
+    inflated = F.count_if(F.col("l_extendedprice") > PRICE_THRESHOLD)
+    # Lines that were dropped are those delivered without those kept.
     days = reduce(DataFrame.unionByName, [
-        _by_day("REPEATED_ORDERS", fixed_orders, F.sum("copies"), F.sum(F.col("copies") - 1), none), delivered, kept,
-        _by_day("CURRENCY_BUG", fixed_lines, n, F.count_if("was_inflated"), F.count_if(F.col("l_extendedprice") > PRICE_THRESHOLD)),
-        _by_day("NULL_INJECTION", fixed_orders, n, F.count_if(~F.col("had_price")), F.count_if(unpriced))])
+        _by_day(lines, REPEATED_LINES=(n, n, none)),
+        _by_day(fixed_lines, REPEATED_LINES=(none, -n, none), CURRENCY_BUG=(n, F.count_if("was_inflated"), inflated)),
+        _by_day(fixed_orders, REPEATED_ORDERS=(F.sum("copies"), F.sum(F.col("copies") - 1), none),
+                NULL_INJECTION=(n, F.count_if(~F.col("had_price")), F.count_if(F.col("o_totalprice").isNull())))])
     days = days.groupBy("fault", "load_day").agg(*[F.sum(c).alias(c) for c in ("received", "damaged", "remaining")])
     found = days.groupBy("fault").agg(
         F.sum("damaged").alias("damaged_rows"), F.sum("remaining").alias("remaining_rows"),
