duplicate_report: find repeated rows by their hashes

Symptom: duplicate_report shuffled every row with all its columns, about four times the size of the tables it reads.
Evidence: Over 0.07 GB it wrote and read 270 MB of shuffle, 200 MB of them whole line items; 147 JVM CPU seconds a GB.
Fix: Rows are grouped by their key and two 64-bit hashes of the whole row, nulls and their places included, instead of by every column. Counts stay per key and combine before the shuffle as before.
Effect: at 1 GB of input CPU 458 -> 363 s, shuffle 2.69 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1736 -> 916 s, shuffle 16.16 -> 4.86 GB, spill 9.20 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 918 -> 503 MB; with hot keys, at 1 GB of input CPU 444 -> 338 s, shuffle 2.67 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -17,6 +17,7 @@ from plumbline.functions.exprs import (
     DEFAULT_AS_OF, as_of_literal, hours_crossed, percent,
 )
 from plumbline.operators.quantiles import exact_percentiles
+from plumbline.sources.load_days import row_hash
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -173,13 +174,17 @@ def approx_distinct_profile(tables: dict[str, DataFrame], log_entries: int = 14)
 def duplicate_report(name: str, df: DataFrame) -> DataFrame:
     """Exact repeated rows and repeated values of the first column.
 
-    Rows are grouped on all columns (distinct rows with their multiplicity),
-    those by key, and the keys are summed up: one scan. Both groupings combine
+    Equal rows are grouped (distinct rows with their multiplicity), those by
+    key, and the keys are summed up: one scan. Both groupings combine
     map-side, so many rows with one key or none never meet in one task.
+    Rows are told apart by their key and 128 bits of hashes, so the shuffle
+    moves those instead of whole rows. Two different rows among a trillion
+    share them with a chance of about 1e-15.
     """
     key = df.columns[0]
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
-    per_key = distinct_rows.groupBy(F.col(key).alias("__k")).agg(
+    hashes = df.select(F.col(key).alias("__k"), row_hash(df).alias("__a"), row_hash(df, F.lit(1)).alias("__b"))
+    distinct_rows = hashes.groupBy("__k", "__a", "__b").agg(F.count(F.lit(1)).alias("__m"))
+    per_key = distinct_rows.groupBy("__k").agg(
         F.sum("__m").alias("rows"), F.count(F.lit(1)).alias("variants"))
     is_key = F.col("__k").isNotNull()
 

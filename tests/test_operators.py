@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -21,6 +22,11 @@ from plumbline.operators.profile import approx_distinct_profile, duplicate_repor
 from plumbline.operators.quantiles import exact_percentiles
 
 
+def shuffle_keys(df) -> list[str]:
+    """The columns by which each shuffle in the plan of `df` deals out rows."""
+    return re.findall(r"Exchange hashpartitioning\(([^\n]*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
 def pct_of(spark, n, d):
     return spark.createDataFrame([(n, d)], "n long, d long").select(percent("n", "d").alias("p")).first()["p"]
 
@@ -155,6 +161,20 @@ def test_duplicate_report_counts(spark):
     assert (r["null_keys"], r["repeated_keys"], r["conflicting_keys"]) == (2, 2, 1)
 
 
+def test_duplicate_report_on_odd_values(spark):
+    # Equal rows: zeros of either sign, NaN and NaN. Different ones: nulls in other places, empty text and null.
+    rows = [(1, 0.0, "a", None), (1, -0.0, "a", None), (2, math.nan, None, "a"), (2, math.nan, None, "a"),
+            (3, 1.0, "a", None), (3, 1.0, None, "a"), (4, None, "", None), (4, None, None, None), (None, None, None, None), (None, 1.0, "", "")]
+    df = spark.createDataFrame(rows, "k long, x double, v string, w string")
+    assert tuple(duplicate_report("t", df).first()) == ("t", 10, 8, 2, "k", 2, 4, 2)
+    assert tuple(duplicate_report("t", df.limit(0)).first()) == ("t", 0, 0, 0, "k", 0, 0, 0)
+
+
+def test_duplicate_report_shuffles_no_whole_rows(spark):
+    df = spark.createDataFrame([(1, "a")], "k long, long_text string")
+    assert "long_text" not in " ".join(shuffle_keys(duplicate_report("t", df)))
+
+
 def test_assertions(spark):
     df = spark.createDataFrame([(1, 5.0), (1, None), (2, -1.0), (None, 300000.0)], "k long, v double")
     assert A.not_null(df, "t", "v").first()["failing_rows"] == 1
