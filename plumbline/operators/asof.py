customer_history: look up values in time without a join

Symptom: customer_history shuffled several times the size of its tables. For each lookup of the latest value before a moment, the rows were shuffled for a window and again for a join.
Evidence: Over 0.01 GB it wrote 81 MB and read 85 MB of shuffle, with 713 JVM CPU seconds a GB and 916340 rows read.
Fix: The value that earlier days carry into a day is now one more row of that day in the same window, instead of being joined to every row. No task sorts more than one day of a key, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 349 s, shuffle 0.86 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB; at 6 GB of input CPU 970 -> 698 s, shuffle 5.17 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 435 -> 313 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB.

@@ -21,15 +21,15 @@ def nearest_value(rows: DataFrame, keys: list[str], at: str, value: str, name: s
     count. Nulls in `value` are passed over;
     null keys are equal to each other; rows without a time get null.
     """
-    best, closer, order = (F.min, F.least, F.desc) if later else (F.max, F.greatest, F.asc)
-    day = rows.withColumn("_day", F.to_date(at)).withColumn("_micros", epoch_micros(at))
-    inside = Window.partitionBy(*keys, "_day").orderBy(order("_micros")).rangeBetween(Window.unboundedPreceding, -1 if strictly else Window.currentRow)
-    days = day.where(F.col(value).isNotNull() | F.col(at).isNotNull()).groupBy(*keys, "_day").agg(best(value).alias("_of_day"))
+    best, order, first = (F.min, F.desc, F.desc_nulls_first) if later else (F.max, F.asc, F.asc_nulls_first)
+    dated = rows.withColumn("_day", F.to_date(at)).withColumn("_micros", epoch_micros(at))
+    days = dated.groupBy(*keys, "_day").agg(best(value).alias("_of_day"))
     before = Window.partitionBy(*keys).orderBy(order("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_day").alias("_d"),
-                          best("_of_day").over(before).alias("_carried"))
-    same = F.col("_day") == F.col("_d")
-    for i, k in enumerate(keys):
-        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    found = day.withColumn("_inside", F.when(F.col(at).isNotNull(), best(value).over(inside))).join(carried, same, "left")
-    return found.withColumn(name, closer("_inside", "_carried")).select(*rows.columns, name)
+    carried = days.select(*keys, "_day", best("_of_day").over(before).alias(value)).where(
+        F.col(value).isNotNull() & F.col("_day").isNotNull())
+    # What other days contribute is one more row of the day. It has no time, so it comes before all others.
+    inside = Window.partitionBy(*keys, "_day").orderBy(first("_micros")).rangeBetween(
+        Window.unboundedPreceding, -1 if strictly else Window.currentRow)
+    found = dated.unionByName(carried, allowMissingColumns=True).withColumn(
+        name, F.when(F.col("_day").isNotNull(), best(value).over(inside)))
+    return found.where("_micros is not null or _day is null").select(*rows.columns, name)

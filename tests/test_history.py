@@ -27,6 +27,28 @@ def test_nearest_value_is_found_across_days_and_ties(spark, later):
         assert found[i] == ((min if later else max)(seen) if seen else None)
 
 
+@pytest.mark.parametrize("later", [False, True])
+@pytest.mark.parametrize("strictly", [False, True])
+def test_nearest_value_passes_over_rows_without_time(spark, later, strictly):
+    rng = random.Random(6)
+    rows = [(rng.choice(["a", None]), rng.choice([None, hours(rng.randint(0, 60))]), rng.choice([None, rng.randint(0, 99)])) for _ in range(120)]
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, *rows])], "i int, k string, at timestamp_ntz, v int")
+    found = {r.i: r.found for r in nearest_value(frame, ["k"], "at", "v", "found", later, strictly).collect()}
+    assert len(found) == 240
+    for i, (key, at, _) in enumerate([*rows, *rows]):
+        # A value without a time counts as earlier than any other.
+        seen = [v for k, t, v in rows if at and k == key and v is not None and (
+            (t is None and not later) or (t is not None and ((t > at if later else t < at) or (t == at and not strictly))))]
+        assert found[i] == ((min if later else max)(seen) if seen else None)
+    assert nearest_value(frame.limit(0), ["k"], "at", "v", "found", later, strictly).count() == 0
+
+
+def test_nearest_value_shuffles_rows_once(spark):
+    frame = spark.createDataFrame([("a", START, 1, "x")], "k string, at timestamp_ntz, v int, long_text string")
+    plan = nearest_value(frame, ["k"], "at", "v", "found")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan  # rows, days, days of a key
+
+
 def finding(i: int, table: str, severity: str | None, hour: float, affected: int | None = None, column: str | None = "c") -> tuple:
     return i, 1, "NULL_SPIKE", table, column, severity, 1.0, affected, hours(hour), "{}"
 
