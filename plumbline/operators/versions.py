customer_history: compare versions by row hashes

Symptom: To find out whether a customer changed, customer_history carried each whole row to the customer's next load day, through two shuffles of its own.
Evidence: Over 0.01 GB it wrote 56 MB and read 68 MB of shuffle, 7 MB of them whole customer rows that are only compared and then dropped.
Fix: Two 64-bit hashes of the row, nulls and their places included, are carried and compared instead. The rows themselves only move with their own day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 349 s, shuffle 0.86 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB; at 6 GB of input CPU 970 -> 698 s, shuffle 5.17 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 435 -> 313 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.asof import nearest_value
+from plumbline.sources.load_days import row_hash
 from plumbline.sources.storage import ensure_checkpoint_dir
 
 SINCE_EVER = "0001-01-01 00:00:00"
@@ -16,18 +17,20 @@ def record_versions(rows: DataFrame, key: str, at: str) -> DataFrame:
 
     Rows without a key are left out. Of rows with the same key and time only the greatest counts,
     compared column by column, null lowest. A row opens a version if it is its key's first or
-    differs from the one before in any column but the time. Versions are checkpointed, as their
-    ends are looked up among themselves.
+    differs from the one before in any column but the time. Rows are compared by 128 bits of hashes,
+    so that none is carried whole to the next one. Versions are checkpointed, as their ends are
+    looked up among themselves.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     values = [c for c in rows.columns if c not in (key, at)]
-    one = rows.where(F.col(key).isNotNull()).groupBy(key, at).agg(F.max(F.struct(*values)).alias("_row"))
-    dated = one.withColumn("_dated", F.struct(at, "_row"))
-    changes = nearest_value(dated, [key], at, "_dated", "_last", strictly=True).where(
-        F.col("_last").isNull() | ~F.col("_last._row").eqNullSafe(F.col("_row")))
-    opened = changes.select(key, at, "_row", F.col("_last").isNull().alias("is_first")).checkpoint()
+    one = rows.where(F.col(key).isNotNull()).groupBy(key, at).agg(F.max(F.struct(*values)).alias("_row")).select(key, at, "_row.*")
+    content = one.select(*values)
+    look = F.struct(at, row_hash(content).alias("a"), row_hash(content, F.lit(1)).alias("b"))
+    changes = nearest_value(one.withColumn("_look", look), [key], at, "_look", "_last", strictly=True).where(
+        "_last is null or _last.a <> _look.a or _last.b <> _look.b")
+    opened = changes.select(key, at, *values, F.col("_last").isNull().alias("is_first")).checkpoint()
     ended = nearest_value(opened, [key], at, at, "valid_to", later=True, strictly=True)
-    return ended.select(key, at, *[F.col(f"_row.{c}").alias(c) for c in values], "valid_to", "is_first")
+    return ended.select(key, at, *values, "valid_to", "is_first")
 
 
 def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
 from pyspark.sql import functions as F
 
+from plumbline.operators import versions as V
+from plumbline.operators.asof import nearest_value
 from plumbline.operators.reconcile import distinct_rows_by_day, reconcile_loads
 from plumbline.operators.versions import customer_history
 from plumbline.plans import repair
@@ -63,6 +66,25 @@ def test_periods_of_customers_against_a_plain_loop(spark):
     assert found == want
 
 
+def test_versions_open_on_real_changes_only(spark, monkeypatch):
+    looked_up = []
+
+    def recorded(rows, keys, when, value, *more, **named):
+        looked_up.append(rows.schema[value].dataType.simpleString())
+        return nearest_value(rows, keys, when, value, *more, **named)
+
+    monkeypatch.setattr(V, "nearest_value", recorded)
+    rows = [(1, "a", None, 0.0, at(0)), (1, None, "a", 0.0, at(1)), (1, None, "a", -0.0, at(2)), (1, None, "", 0.0, at(30)),
+            (1, None, None, 0.0, at(60)), (2, "x", "x", math.nan, None), (2, "x", "x", math.nan, at(5)), (2, "y", "x", math.nan, at(6)),
+            (None, "a", "a", 1.0, at(0))]
+    found = V.record_versions(spark.createDataFrame([*rows, *rows], "k long, v string, w string, x double, t timestamp_ntz"), "k", "t")
+    assert {(r.k, r.t, r.v, r.w, r.valid_to, r.is_first) for r in found.collect()} == {
+        (1, at(0), "a", None, at(1), True), (1, at(1), None, "a", at(30), False), (1, at(30), None, "", at(60), False),
+        (1, at(60), None, None, None, False), (2, None, "x", "x", None, True), (2, at(6), "y", "x", None, False)}
+    assert found.count() == 6
+    assert not any("string" in kind for kind in looked_up)  # texts aren't carried from day to day
+
+
 def test_repairs_follow_each_other(spark, sf0001, tmp_path):
     line = lambda order, number, price, when: (order, 1, 1, number, 1.0, price, 0.0, 0.0, *[None] * 7, "", at(when))
     order = lambda key, price, when: (key, 1, "F", price, START, "", "", 0, "", at(when))
