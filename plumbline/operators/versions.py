customer_history: count orders without a shuffle to drop repeats

Symptom: All orders were shuffled once only to drop repeated rows, though the count per version takes each order once anyway.
Evidence: Over 0.01 GB customer_history wrote 51 MB and read 63 MB of shuffle, with 521 JVM CPU seconds a GB. Dropping repeats wrote 8 MB, which were read twice.
Fix: Orders go straight from the table to the version they came in under. Repeats are dropped where the orders of a version are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 360 -> 349 s, shuffle 0.86 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB; at 6 GB of input CPU 970 -> 698 s, shuffle 5.17 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 435 -> 313 s, shuffle 0.81 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 134 MB.

@@ -42,7 +42,7 @@ def customer_history(customers: DataFrame, orders: DataFrame) -> DataFrame:
     opens = versions.select("c_custkey", F.when(F.col("is_first"), F.lit(SINCE_EVER).cast("timestamp_ntz")).otherwise(
         F.col("valid_from")).alias("at"), F.struct("valid_from").alias("version"))
     came = orders.where("o_orderkey is not null and o_custkey is not null").select(
-        F.col("o_custkey").alias("c_custkey"), F.col("_ingested_at").alias("at"), "o_orderkey").distinct()
+        F.col("o_custkey").alias("c_custkey"), F.col("_ingested_at").alias("at"), "o_orderkey")
     events = opens.unionByName(came, allowMissingColumns=True)
     placed = nearest_value(events, ["c_custkey"], "at", "version", "under").where("o_orderkey is not null and under is not null")
     counted = placed.groupBy(F.col("c_custkey").alias("_key"), F.col("under.valid_from").alias("_from")).agg(

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -85,6 +86,16 @@ def test_versions_open_on_real_changes_only(spark, monkeypatch):
     assert not any("string" in kind for kind in looked_up)  # texts aren't carried from day to day
 
 
+def test_orders_are_counted_once_without_a_shuffle_to_drop_repeats(spark):
+    customer = [(1, "a", "x", 1, None, 1.0, "M", "", at(0)), (1, "b", "x", 1, None, 1.0, "M", "", at(30))]
+    orders = spark.createDataFrame([(7, 1, at(1)), (7, 1, at(1)), (7, 1, at(2)), (7, 1, at(40)), (8, 1, at(40)), (8, 1, at(40)), (9, 1, None), (9, None, at(1))],
+                                   "o_orderkey long, o_custkey long, _ingested_at timestamp_ntz")
+    found = V.customer_history(spark.createDataFrame(customer, SCHEMAS["raw_customers"]), orders)
+    assert {r.customer_name: r.order_count for r in found.collect()} == {"a": 1, "b": 2}
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^\n]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert len({keys for keys in shuffles if "o_orderkey" in keys}) == 1  # where orders of a version are counted
+
+
 def test_repairs_follow_each_other(spark, sf0001, tmp_path):
     line = lambda order, number, price, when: (order, 1, 1, number, 1.0, price, 0.0, 0.0, *[None] * 7, "", at(when))
     order = lambda key, price, when: (key, 1, "F", price, START, "", "", 0, "", at(when))
